@@ -47,14 +47,18 @@ def violation_counts(facts: DataFrame) -> DataFrame:
 
     Duplicate keys count key values on more than one row (NULL is one value,
     three copies count once).  NULL measures count in neither distance nor
-    diameter check.
+    diameter check.  The row and hazardous counts the transform job logs
+    ride along in the same aggregate, so one scan serves both.
     """
     per_key = facts.groupBy("neo_id").agg(
         F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("is_potentially_hazardous")).alias("hazardous"),
         F.count_if(F.col("miss_distance_km") < 0).alias("negative"),
         F.count_if(F.col("avg_diameter_km") <= 0).alias("nonpositive"),
     )
     return per_key.agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("total_objects"),
+        F.coalesce(F.sum("hazardous"), F.lit(0)).cast("bigint").alias("hazardous_objects"),
         F.coalesce(F.sum(F.when(F.col("neo_id").isNull(), F.col("rows"))), F.lit(0)).cast("bigint").alias("null_keys"),
         F.count_if(F.col("rows") > 1).cast("bigint").alias("duplicate_keys"),
         F.coalesce(F.sum("negative"), F.lit(0)).cast("bigint").alias("negative_distances"),
@@ -92,3 +96,16 @@ def enforce(report_rows) -> None:
     failures = failed_messages(report_rows)
     if failures:
         raise DataValidationError(failures)
+
+
+def report_rows(counts) -> list[dict]:
+    """The four report rows from one collected :func:`violation_counts` row."""
+    rows = []
+    for c in CHECKS:
+        n = int(counts[c.column])
+        message = c.passed_message if n == 0 else c.failed_template.format(n=n)
+        rows.append({"check_no": c.number, "violations": n, "passed": n == 0, "message": message})
+    return rows
+
+
+REPORT_DDL = "check_no int, violations bigint, passed boolean, message string"
