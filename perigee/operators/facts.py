@@ -130,3 +130,79 @@ def object_counts(raw: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("total_objects"),
         F.count_if(F.col("is_potentially_hazardous")).alias("hazardous_objects"),
     )
+
+
+# Reference SQL (DuckDB dialect) over a table or view named ``neo_raw``, stating
+# what the functions above return.  Tests run it next to the Spark plans.
+_ROUND = "round(({x}) * 1e{n}) / 1e{n}"
+_AVG_DIAMETER = _ROUND.format(x="(min_diameter_km + max_diameter_km) / 2", n=6)
+_SIZE_CASE = (
+    "CASE WHEN avg_diameter_km < 0.01 THEN 'Small (< 10m)' "
+    "WHEN avg_diameter_km < 0.1 THEN 'Medium (10m - 100m)' "
+    "WHEN avg_diameter_km < 1.0 THEN 'Large (100m - 1km)' "
+    "ELSE 'Very Large (1km+)' END"
+)
+_PROXIMITY_CASE = (
+    "CASE WHEN miss_distance_km < 1e6 THEN 'Very Close (< 1M km)' "
+    "WHEN miss_distance_km < 1e7 THEN 'Close (1M - 10M km)' "
+    "WHEN miss_distance_km < 5e7 THEN 'Moderate (10M - 50M km)' "
+    "ELSE 'Distant (50M+ km)' END"
+)
+
+DERIVED_MEASURES_SQL = f"""
+SELECT neo_id,
+       {_AVG_DIAMETER} AS avg_diameter_km,
+       {_ROUND.format(x="relative_velocity_kmh / 1.609344", n=2)} AS relative_velocity_mph,
+       {_ROUND.format(x="miss_distance_km / 384400", n=4)} AS miss_distance_lunar
+FROM neo_raw
+"""
+
+SIZE_CATEGORY_SQL = f"""
+SELECT neo_id, avg_diameter_km, {_SIZE_CASE} AS size_category
+FROM (SELECT neo_id, {_AVG_DIAMETER} AS avg_diameter_km FROM neo_raw)
+"""
+
+PROXIMITY_CATEGORY_SQL = f"""
+SELECT neo_id, miss_distance_km, {_PROXIMITY_CASE} AS proximity_category FROM neo_raw
+"""
+
+FACT_TABLE_SQL = f"""
+SELECT neo_id, neo_name, is_potentially_hazardous, is_sentry_object, abs_magnitude,
+       min_diameter_km, max_diameter_km, avg_diameter_km, close_approach_date,
+       relative_velocity_kmh, relative_velocity_mph, miss_distance_km, miss_distance_lunar,
+       orbiting_body, ingested_at, {_SIZE_CASE} AS size_category, proximity_category
+FROM (
+  SELECT *,
+         {_AVG_DIAMETER} AS avg_diameter_km,
+         {_ROUND.format(x="relative_velocity_kmh / 1.609344", n=2)} AS relative_velocity_mph,
+         {_ROUND.format(x="miss_distance_km / 384400", n=4)} AS miss_distance_lunar,
+         {_PROXIMITY_CASE} AS proximity_category
+  FROM neo_raw
+)
+"""
+
+HAZARDOUS_OBJECTS_SQL = f"SELECT * FROM ({FACT_TABLE_SQL}) WHERE is_potentially_hazardous"
+
+HAZARD_SUMMARY_SQL = f"""
+SELECT is_potentially_hazardous, size_category,
+       count(*) AS total_objects,
+       {_ROUND.format(x="avg(miss_distance_km)", n=2)} AS avg_miss_distance_km,
+       {_ROUND.format(x="min(miss_distance_km)", n=2)} AS closest_approach_km,
+       {_ROUND.format(x="avg(relative_velocity_kmh)", n=2)} AS avg_velocity_kmh,
+       {_ROUND.format(x="max(relative_velocity_kmh)", n=2)} AS max_velocity_kmh,
+       {_ROUND.format(x="avg(avg_diameter_km)", n=6)} AS avg_diameter_km
+FROM ({FACT_TABLE_SQL})
+GROUP BY is_potentially_hazardous, size_category
+"""
+
+HAZARD_SUMMARY_ORDER_SQL = f"""
+SELECT CAST(row_number() OVER (
+         ORDER BY is_potentially_hazardous DESC NULLS LAST, total_objects DESC,
+                  size_category COLLATE C ASC) AS INTEGER) AS position,
+       is_potentially_hazardous, size_category, total_objects
+FROM ({HAZARD_SUMMARY_SQL})
+"""
+
+OBJECT_COUNTS_SQL = """
+SELECT count(*) AS total_objects, count_if(is_potentially_hazardous) AS hazardous_objects FROM neo_raw
+"""

@@ -109,3 +109,37 @@ def report_rows(counts) -> list[dict]:
 
 
 REPORT_DDL = "check_no int, violations bigint, passed boolean, message string"
+
+
+# Reference SQL (DuckDB dialect) over a view named ``neo_raw``: the four-row
+# report of the checks, over the fact rows (only the rounded midpoint is
+# derived; the other checked columns are copied from the raw rows).
+QUALITY_REPORT_SQL = """
+WITH facts AS (
+  SELECT neo_id, miss_distance_km,
+         round(((min_diameter_km + max_diameter_km) / 2) * 1e6) / 1e6 AS avg_diameter_km
+  FROM neo_raw
+),
+counts AS (
+  SELECT 1 AS check_no, count_if(neo_id IS NULL) AS violations FROM facts
+  UNION ALL
+  SELECT 2, count(*) FROM (SELECT neo_id FROM facts GROUP BY neo_id HAVING count(*) > 1)
+  UNION ALL
+  SELECT 3, count_if(miss_distance_km < 0) FROM facts
+  UNION ALL
+  SELECT 4, count_if(avg_diameter_km <= 0) FROM facts
+)
+SELECT CAST(check_no AS INTEGER) AS check_no, CAST(violations AS BIGINT) AS violations,
+       violations = 0 AS passed,
+       CASE check_no
+         WHEN 1 THEN CASE WHEN violations = 0 THEN 'No null neo_ids'
+                          ELSE violations || ' rows with null neo_id' END
+         WHEN 2 THEN CASE WHEN violations = 0 THEN 'No duplicate neo_ids'
+                          ELSE violations || ' duplicate neo_ids found' END
+         WHEN 3 THEN CASE WHEN violations = 0 THEN 'No negative miss distances'
+                          ELSE violations || ' rows with negative miss_distance_km' END
+         ELSE CASE WHEN violations = 0 THEN 'All diameters positive'
+                   ELSE violations || ' rows with zero/negative diameter' END
+       END AS message
+FROM counts
+"""

@@ -162,14 +162,23 @@ def transform(
     )
 
 
-def gated_publish(spark: SparkSession, raw_rows: DataFrame, ws: Workspace) -> list[dict]:
+def gated_publish(
+    spark: SparkSession, raw_rows: DataFrame, ws: Workspace, raise_on_failure: bool = True
+) -> list[dict]:
     """Check the facts first; write fact and summary tables only if every check passes.
 
-    On failure both tables are left untouched and DataValidationError is raised.
+    On failure both tables are left untouched and DataValidationError is
+    raised (or, with ``raise_on_failure=False``, the failed report returned).
     """
     facts = fx.fact_table(raw_rows)
     report = qc.report_rows(qc.violation_counts(facts).first())
-    qc.enforce(report)
+    for row in report:
+        log.info("Check %d: %s", row["check_no"], row["message"])
+    if qc.failed_messages(report):
+        if raise_on_failure:
+            qc.enforce(report)
+        log.warning("Checks failed; fact and summary tables left as they were")
+        return report
     facts.write.mode("overwrite").parquet(ws.facts)
     written = spark.read.parquet(ws.facts)
     fx.ordered_summary(fx.hazard_summary(written)).coalesce(1).write.mode("overwrite").parquet(ws.summary)

@@ -29,7 +29,7 @@ WINDOW_NAMES: tuple[str, ...] = ("run_id", "window_no", "window_start", "window_
 
 def parse_iso_date(text: Column) -> Column:
     """Exact ``YYYY-MM-DD`` text as a date; NULL for anything else (blanks included)."""
-    return F.when(text.rlike(ISO_DATE), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(ISO_DATE), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def resolve_range(runs: DataFrame) -> DataFrame:
@@ -66,3 +66,31 @@ def request_windows(runs: DataFrame) -> DataFrame:
         window_start.alias("window_start"),
         window_end.alias("window_end"),
     )
+
+
+# Reference SQL (DuckDB dialect) over a view named ``feed_runs``: the request
+# windows of every valid run.
+REQUEST_WINDOWS_SQL = """
+WITH resolved AS (
+  SELECT run_id,
+         CASE WHEN start_date IS NULL THEN CAST(as_of AS DATE) - 7
+              WHEN regexp_full_match(start_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              THEN TRY_CAST(try_strptime(start_date, '%Y-%m-%d') AS DATE) END AS range_start,
+         CASE WHEN end_date IS NULL THEN CAST(as_of AS DATE)
+              WHEN regexp_full_match(end_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              THEN TRY_CAST(try_strptime(end_date, '%Y-%m-%d') AS DATE) END AS range_end
+  FROM feed_runs
+),
+valid AS (
+  SELECT * FROM resolved
+  WHERE range_start IS NOT NULL AND range_end IS NOT NULL AND range_start <= range_end
+),
+numbered AS (
+  SELECT run_id, range_start, range_end, unnest(range(0, (range_end - range_start) // 8 + 1)) AS k
+  FROM valid
+)
+SELECT run_id, CAST(k + 1 AS INTEGER) AS window_no,
+       range_start + CAST(8 * k AS INTEGER) AS window_start,
+       least(range_start + CAST(8 * k + 7 AS INTEGER), range_end) AS window_end
+FROM numbered
+"""
