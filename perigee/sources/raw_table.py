@@ -35,7 +35,8 @@ class RawTable:
         empty.coalesce(1).write.mode("ignore").parquet(self.location)
 
     def read(self) -> DataFrame:
-        """All stored rows: the snapshots and everything appended here."""
+        """All stored rows: the snapshots and everything appended here (creating the table if absent)."""
+        self.create_if_absent()
         return self.spark.read.schema(raw_schema()).parquet(*self.snapshots, self.location)
 
     def append(self, rows: DataFrame) -> tuple[DataFrame, int]:
