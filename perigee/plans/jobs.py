@@ -96,15 +96,14 @@ def ingest(
     be loaded appends nothing and does not stop the others.
     """
     raw.create_if_absent()
-    decoded = feed.decode_responses(responses)
+    # Parse every payload once: the later steps all read this checkpoint.
+    decoded = feed.decode_responses(responses).drop("payload", "doc").checkpoint(eager=True)
     flat = feed.flatten_loadable(decoded, stamp)
     fixed, n = raw.append(loads.appended_rows(flat, raw.read()))
-    loadable = decoded.filter(F.col("loadable")).select("response_id", "element_count")
-    counts = loads.load_counts(loadable, flat, fixed)
+    counts = loads.load_counts(feed.loads_of(decoded), flat, fixed)
     if ws is not None:
         counts.write.mode("append").parquet(ws.load_log)
-        failed = decoded.filter(~F.col("loadable")).select(*feed.SCAN_NAMES)
-        failed.write.mode("append").parquet(ws.failed_loads)
+        feed.failures_of(decoded).write.mode("append").parquet(ws.failed_loads)
     totals = counts.agg(
         F.count(F.lit(1)).alias("loads"),
         F.sum("declared").alias("declared"),
@@ -204,7 +203,7 @@ def full_run(
     loaded; otherwise the transform runs even when nothing was appended.
     """
     mine = run_responses(responses, run_id)
-    if feed.feed_scan(mine).filter(F.col("loadable")).isEmpty():
+    if feed.loads_of(feed.decode_responses(mine)).isEmpty():
         raise NothingToLoad(f"run {run_id} has no loadable response")
     ingest(spark, mine, raw, stamp, ws)
     return transform(spark, raw.read(), ws, raise_on_failure)

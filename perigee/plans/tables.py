@@ -89,7 +89,9 @@ def raw_over(spark: SparkSession, folder: str, root: str) -> RawTable:
 
 
 def _loadable(spark: SparkSession, folder: str) -> DataFrame:
-    return feed.feed_scan(read_responses(spark, folder)).filter(F.col("loadable"))
+    return feed.loads_of(feed.decode_responses(read_responses(spark, folder))).join(
+        read_responses(spark, folder).select("response_id", "window_end"), "response_id"
+    )
 
 
 def latest_loaded_run(spark: SparkSession, folder: str) -> int:
@@ -223,8 +225,7 @@ def _all_loads(spark: SparkSession, folder: str, stamp: datetime):
     decoded = feed.decode_responses(read_responses(spark, folder))
     flat = feed.flatten_loadable(decoded, stamp)
     appended = loads.appended_rows(flat, read_raw(spark, folder))
-    loadable = decoded.filter(F.col("loadable")).select("response_id", "run_id", "element_count")
-    return decoded, flat, appended, loadable
+    return decoded, flat, appended, feed.loads_of(decoded)
 
 
 def load_counts(spark: SparkSession, folder: str, stamp: datetime = DEFAULT_STAMP) -> DataFrame:

@@ -126,7 +126,10 @@ def decode_responses(responses: DataFrame) -> DataFrame:
     ``failure_reason`` and ``element_count`` (declared count of a loadable
     response).  Non-200 bodies are never parsed.
     """
-    parsed = responses.withColumn(
+    spread = responses.repartition(
+        responses.sparkSession.sparkContext.defaultParallelism, "response_id"
+    )
+    parsed = spread.withColumn(
         "doc",
         F.when(F.col("status_code") == OK_STATUS, F.try_parse_json(F.col("payload"))),
     )
@@ -161,6 +164,27 @@ def decode_responses(responses: DataFrame) -> DataFrame:
     )
 
 
+def _where(decoded: DataFrame, condition: Column, names) -> DataFrame:
+    """Rows of ``decoded`` meeting ``condition``, projected to ``names``.
+
+    Written as a generator rather than a filter: the conditions read the
+    parsed payload, and a filter would be pushed below the projection that
+    parses it, evaluating the parse once per reference instead of once.
+    """
+    rows = F.when(condition, F.array(F.struct(*[F.col(n) for n in names])))
+    return decoded.select(F.inline(rows))
+
+
+def loads_of(decoded: DataFrame) -> DataFrame:
+    """One row per loadable response: ``response_id``, ``run_id``, ``fetched_at``, ``element_count``."""
+    return _where(decoded, F.col("loadable"), ("response_id", "run_id", "fetched_at", "element_count"))
+
+
+def failures_of(decoded: DataFrame) -> DataFrame:
+    """The scan rows of responses that cannot be loaded."""
+    return _where(decoded, ~F.col("loadable"), SCAN_NAMES)
+
+
 def feed_scan(responses: DataFrame) -> DataFrame:
     """One row per response: whether it can be loaded, why not, and its declared count."""
     return decode_responses(responses).select(*SCAN_NAMES)
@@ -174,11 +198,11 @@ def listed_objects(decoded: DataFrame) -> DataFrame:
     the object itself as ``obj``.  An empty day gives no rows; an object listed
     twice gives two.
     """
-    days = decoded.filter(F.col("loadable")).select(
+    days = decoded.select(
         "response_id",
         "run_id",
         "fetched_at",
-        F.explode(F.col("days")).alias("feed_date", "objects"),
+        F.explode(F.when(F.col("loadable"), F.col("days"))).alias("feed_date", "objects"),
     )
     return days.select(
         "response_id",
