@@ -206,3 +206,68 @@ FROM ({HAZARD_SUMMARY_SQL})
 OBJECT_COUNTS_SQL = """
 SELECT count(*) AS total_objects, count_if(is_potentially_hazardous) AS hazardous_objects FROM neo_raw
 """
+
+
+# ---------------------------------------------------------------- summary from partial aggregates
+
+PARTIAL_NAMES: tuple[str, ...] = (
+    "is_potentially_hazardous",
+    "size_category",
+    "total_objects",
+    "miss_sum",
+    "miss_count",
+    "miss_min",
+    "velocity_sum",
+    "velocity_count",
+    "velocity_max",
+    "diameter_sum",
+    "diameter_count",
+)
+
+
+def summary_partials(facts: DataFrame) -> DataFrame:
+    """Mergeable per-group sums, counts and extremes from which :func:`hazard_summary` follows."""
+    return facts.groupBy("is_potentially_hazardous", "size_category").agg(
+        F.count(F.lit(1)).alias("total_objects"),
+        F.sum("miss_distance_km").alias("miss_sum"),
+        F.count("miss_distance_km").alias("miss_count"),
+        F.min("miss_distance_km").alias("miss_min"),
+        F.sum("relative_velocity_kmh").alias("velocity_sum"),
+        F.count("relative_velocity_kmh").alias("velocity_count"),
+        F.max("relative_velocity_kmh").alias("velocity_max"),
+        F.sum("avg_diameter_km").alias("diameter_sum"),
+        F.count("avg_diameter_km").alias("diameter_count"),
+    )
+
+
+def merge_partials(partials: DataFrame) -> DataFrame:
+    """Combine partial rows of the same group (for example the stored state and a new batch)."""
+    return partials.groupBy("is_potentially_hazardous", "size_category").agg(
+        F.sum("total_objects").cast("bigint").alias("total_objects"),
+        F.sum("miss_sum").alias("miss_sum"),
+        F.sum("miss_count").cast("bigint").alias("miss_count"),
+        F.min("miss_min").alias("miss_min"),
+        F.sum("velocity_sum").alias("velocity_sum"),
+        F.sum("velocity_count").cast("bigint").alias("velocity_count"),
+        F.max("velocity_max").alias("velocity_max"),
+        F.sum("diameter_sum").alias("diameter_sum"),
+        F.sum("diameter_count").cast("bigint").alias("diameter_count"),
+    )
+
+
+def summary_from_partials(partials: DataFrame) -> DataFrame:
+    """The hazard summary from merged partials; means differ from a rebuild only by summation order."""
+
+    def mean(total: str, count: str) -> Column:
+        return F.when(F.col(count) > 0, F.col(total) / F.col(count))
+
+    return partials.select(
+        "is_potentially_hazardous",
+        "size_category",
+        F.col("total_objects").cast("bigint").alias("total_objects"),
+        round_half_away(mean("miss_sum", "miss_count"), SUMMARY_PLACES).alias("avg_miss_distance_km"),
+        round_half_away(F.col("miss_min"), SUMMARY_PLACES).alias("closest_approach_km"),
+        round_half_away(mean("velocity_sum", "velocity_count"), SUMMARY_PLACES).alias("avg_velocity_kmh"),
+        round_half_away(F.col("velocity_max"), SUMMARY_PLACES).alias("max_velocity_kmh"),
+        round_half_away(mean("diameter_sum", "diameter_count"), DIAMETER_PLACES).alias("avg_diameter_km"),
+    )

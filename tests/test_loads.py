@@ -125,3 +125,38 @@ def test_streaming_refresh_equals_batch_and_survives_restart_and_replay(spark, w
     files = parquet_files(target.raw.location)
     again = refresh.refresh_over(spark, landing, root, files_per_batch=1, stamp_of=lambda b: STAMP)
     assert parquet_files(again.raw.location) == files
+
+
+def test_incremental_refresh_matches_a_rebuild_on_the_odd_tables(spark, data_dir, workdir):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from perigee.operators import quality as qc
+    from perigee.plans import tables
+
+    folder = f"{data_dir}/odd"
+    responses = tables.read_responses(spark, folder)
+    landing = f"{workdir}/landing"
+    # Rank responses in fetch order (a few dozen rows) to land them in three files.
+    order = responses.select(
+        "response_id", F.percent_rank().over(Window.orderBy("fetched_at", "response_id")).alias("q")
+    )
+    staged = responses.join(order, "response_id")
+    for lo, hi in ((0.0, 0.3), (0.3, 0.6), (0.6, 1.01)):
+        staged.filter((F.col("q") >= lo) & (F.col("q") < hi)).drop("q").coalesce(1).write.mode(
+            "append").parquet(landing)
+    snapshot = (tables.table_path(folder, "neo_raw"),)
+    target = refresh.refresh_over(spark, landing, f"{workdir}/s", snapshots=snapshot, files_per_batch=1,
+                                  stamp_of=lambda b: STAMP)
+    batch = RawTable(spark, f"{workdir}/batch", snapshots=snapshot)
+    jobs.ingest(spark, responses, batch, STAMP)
+    stored = batch.read()
+    assert same(rows(target.raw.read()), rows(stored))
+    assert same(rows(spark.read.parquet(target.ws.facts)), rows(fx.fact_table(stored)))
+    assert same(rows(spark.read.parquet(target.ws.quality)), rows(qc.quality_report(fx.fact_table(stored))))
+    got = rows(spark.read.parquet(target.ws.summary))
+    expected = rows(fx.hazard_summary(fx.fact_table(stored)))
+    assert [r[:3] for r in got] == [r[:3] for r in expected]
+    for g, e in zip(got, expected):
+        for u, v in zip(g[3:], e[3:]):
+            assert (u is None and v is None) or abs(u - v) <= 1e-6 * max(1.0, abs(v))
