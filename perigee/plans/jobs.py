@@ -100,7 +100,8 @@ def ingest(
     decoded = feed.decode_responses(responses).drop("payload", "doc").checkpoint(eager=True)
     flat = feed.flatten_loadable(decoded, stamp)
     fixed, n = raw.append(loads.appended_rows(flat, raw.read()))
-    counts = loads.load_counts(feed.loads_of(decoded), flat, fixed)
+    # One row per load: fixed once, then written, summed and returned.
+    counts = loads.load_counts(feed.loads_of(decoded), flat, fixed).checkpoint(eager=True)
     if ws is not None:
         counts.write.mode("append").parquet(ws.load_log)
         feed.failures_of(decoded).write.mode("append").parquet(ws.failed_loads)

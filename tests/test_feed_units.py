@@ -172,3 +172,15 @@ def test_one_stamp_for_every_row(spark):
     days = {"2026-06-20": [neo_object(str(i)) for i in range(20)]}
     rows = feed.feed_flatten(responses_frame(spark, [(1, 1, at(20), document(days))]).repartition(4), STAMP)
     assert rows.select(F.countDistinct("ingested_at")).first()[0] == 1
+
+
+def test_request_windows_match_reference_sql(spark, data_dir):
+    from helpers import duck
+    from perigee.plans import tables
+
+    for scale in ("odd", "sf0.001", "sf0.1"):
+        folder = f"{data_dir}/{scale}"
+        got = [tuple(r) for r in tables.request_windows(spark, folder).orderBy("run_id", "window_no").collect()]
+        expected = duck(windows.REQUEST_WINDOWS_SQL + " ORDER BY run_id, window_no",
+                        feed_runs=tables.table_path(folder, "feed_runs"))
+        assert got == expected
