@@ -126,9 +126,9 @@ def decode_responses(responses: DataFrame) -> DataFrame:
     ``failure_reason`` and ``element_count`` (declared count of a loadable
     response).  Non-200 bodies are never parsed.
     """
-    spread = responses.repartition(
-        responses.sparkSession.sparkContext.defaultParallelism, "response_id"
-    )
+    # Spread payloads over tasks before parsing: a row group holds many large
+    # bodies.  Adaptive execution sizes the partitions from the payload bytes.
+    spread = responses.repartition("response_id")
     parsed = spread.withColumn(
         "doc",
         F.when(F.col("status_code") == OK_STATUS, F.try_parse_json(F.col("payload"))),
