@@ -136,3 +136,79 @@ def run_history(runs: DataFrame, responses_scanned: DataFrame, counts: DataFrame
         F.coalesce(F.col("parsed"), F.lit(0)).cast("bigint").alias("parsed"),
         F.coalesce(F.col("inserted"), F.lit(0)).cast("bigint").alias("inserted"),
     )
+
+
+# Measures compared between a key's first load and its later listings.
+REVISED_MEASURES: tuple[str, ...] = (
+    "is_potentially_hazardous",
+    "abs_magnitude",
+    "min_diameter_km",
+    "max_diameter_km",
+    "close_approach_date",
+    "relative_velocity_kmh",
+    "miss_distance_km",
+)
+
+
+def revised_objects(rows: DataFrame) -> DataFrame:
+    """Keys whose later listings carry measures their first load did not.
+
+    ``rows`` are flattened feed rows with ``fetched_at`` and ``response_id``.
+    A later listing is a revision when its measures (compared NULL-safely)
+    match none of the key's rows in its first load.  One row per key with at
+    least one revision: the first load, how many later listings there were,
+    how many of them were revisions, and the last revising response.  These
+    are the corrections an append-only, first-load-wins table never stores.
+
+    The first-load measure sets are small per key (one load's listings), and
+    the join to later listings is on the key, so a key listed by every
+    response contributes one row per response, never a pairing of listings.
+    """
+    measures = F.struct(*[F.col(c) for c in REVISED_MEASURES])
+    firsts = first_loads(rows)
+    r = rows.alias("r")
+    f = firsts.alias("f")
+    key = F.col("r.neo_id").eqNullSafe(F.col("f.neo_id"))
+    first_rows = r.join(f, [key] + [F.col(f"r.{c}") == F.col(f"f.{c}") for c in LOAD_ORDER], "left_semi")
+    first_sets = first_rows.groupBy("neo_id").agg(F.collect_set(measures).alias("first_measures"))
+    later = r.join(f, key & ~((F.col("r.fetched_at") == F.col("f.fetched_at"))
+                              & (F.col("r.response_id") == F.col("f.response_id"))), "inner").select(
+        F.col("r.neo_id").alias("neo_id"),
+        F.col("f.response_id").alias("first_response_id"),
+        F.col("r.response_id").alias("response_id"),
+        F.col("r.fetched_at").alias("fetched_at"),
+        *[F.col(f"r.{c}").alias(c) for c in REVISED_MEASURES],
+    )
+    compared = later.alias("l").join(
+        first_sets.alias("s"), F.col("l.neo_id").eqNullSafe(F.col("s.neo_id")), "inner"
+    ).select(
+        "l.neo_id",
+        "l.first_response_id",
+        "l.response_id",
+        "l.fetched_at",
+        (~F.exists(F.col("s.first_measures"), lambda m: _same_measures(m, measures))).alias("revised"),
+    )
+    return (
+        compared.groupBy("neo_id", "first_response_id")
+        .agg(
+            F.count(F.lit(1)).alias("later_listings"),
+            F.count_if("revised").alias("revisions"),
+            F.max_by(F.when(F.col("revised"), F.col("response_id")),
+                     F.when(F.col("revised"), F.struct("fetched_at", "response_id"))).alias("last_revision_response_id"),
+        )
+        .filter(F.col("revisions") > 0)
+        .select(
+            "neo_id",
+            "first_response_id",
+            F.col("later_listings").cast("bigint").alias("later_listings"),
+            F.col("revisions").cast("bigint").alias("revisions"),
+            "last_revision_response_id",
+        )
+    )
+
+
+def _same_measures(a: Column, b: Column) -> Column:
+    same = F.lit(True)
+    for c in REVISED_MEASURES:
+        same = same & a[c].eqNullSafe(b[c])
+    return same

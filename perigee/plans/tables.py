@@ -221,6 +221,12 @@ def first_load_wins(spark: SparkSession, folder: str, stamp: datetime = DEFAULT_
     return loads.first_load_wins(flat).select(*FLAT_NAMES)
 
 
+def revised_objects(spark: SparkSession, folder: str) -> DataFrame:
+    """Objects whose later responses revised the measures of their first load (dropped on load)."""
+    flat = feed.flatten_loadable(feed.decode_responses(read_responses(spark, folder)), DEFAULT_STAMP)
+    return loads.revised_objects(flat)
+
+
 def _all_loads(spark: SparkSession, folder: str, stamp: datetime):
     decoded = feed.decode_responses(read_responses(spark, folder))
     flat = feed.flatten_loadable(decoded, stamp)

@@ -88,3 +88,30 @@ def test_run_history_sums_its_loads(spark, data_dir, models, scale):
 
 def _key(row):
     return tuple((v is None, repr(type(v)), v if v is not None else 0) for v in row)
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.001"])
+def test_revised_objects(spark, data_dir, models, scale):
+    folder = f"{data_dir}/{scale}"
+    got = {r["neo_id"]: (r["first_response_id"], r["later_listings"], r["revisions"], r["last_revision_response_id"])
+           for r in tables.revised_objects(spark, folder).collect()}
+    def measures(row):
+        return (row[5], row[7], row[8], row[9], row[10], row[11], row[12])
+
+    first = {}
+    later = {}
+    for _, rid, _, _, rows_ in models[scale]["loads"]:
+        keys = {row[2] for row in rows_}
+        for k in keys:
+            if k not in first:
+                first[k] = (rid, {measures(row) for row in rows_ if row[2] == k})
+            else:
+                for row in rows_:
+                    if row[2] == k:
+                        later.setdefault(k, []).append((rid, measures(row) not in first[k][1]))
+    expected = {}
+    for k, listings in later.items():
+        revised = [rid for rid, is_revised in listings if is_revised]
+        if revised:
+            expected[k] = (first[k][0], len(listings), len(revised), revised[-1])
+    assert got == expected
