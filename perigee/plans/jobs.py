@@ -97,7 +97,7 @@ def ingest(
     """
     raw.create_if_absent()
     # Parse every payload once: the later steps all read this checkpoint.
-    decoded = feed.decode_responses(responses).drop("payload", "doc").checkpoint(eager=True)
+    decoded = feed.decoded_batch(responses)
     flat = feed.flatten_loadable(decoded, stamp)
     fixed, n = raw.append(loads.appended_rows(flat, raw.read()))
     # One row per load: fixed once, then written, summed and returned.

@@ -217,18 +217,18 @@ def batch_preview(
 
 
 def first_load_wins(spark: SparkSession, folder: str, stamp: datetime = DEFAULT_STAMP) -> DataFrame:
-    flat = feed.flatten_loadable(feed.decode_responses(read_responses(spark, folder)), stamp)
+    flat = feed.flatten_loadable(feed.decoded_batch(read_responses(spark, folder)), stamp)
     return loads.first_load_wins(flat).select(*FLAT_NAMES)
 
 
 def revised_objects(spark: SparkSession, folder: str) -> DataFrame:
     """Objects whose later responses revised the measures of their first load (dropped on load)."""
-    flat = feed.flatten_loadable(feed.decode_responses(read_responses(spark, folder)), DEFAULT_STAMP)
+    flat = feed.flatten_loadable(feed.decoded_batch(read_responses(spark, folder)), DEFAULT_STAMP)
     return loads.revised_objects(flat)
 
 
 def _all_loads(spark: SparkSession, folder: str, stamp: datetime):
-    decoded = feed.decode_responses(read_responses(spark, folder))
+    decoded = feed.decoded_batch(read_responses(spark, folder))
     flat = feed.flatten_loadable(decoded, stamp)
     appended = loads.appended_rows(flat, read_raw(spark, folder))
     return decoded, flat, appended, feed.loads_of(decoded)

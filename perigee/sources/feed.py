@@ -185,6 +185,15 @@ def failures_of(decoded: DataFrame) -> DataFrame:
     return _where(decoded, ~F.col("loadable"), SCAN_NAMES)
 
 
+def decoded_batch(responses: DataFrame) -> DataFrame:
+    """The decoded responses without their text, fixed by a checkpoint.
+
+    For jobs that read the decoded batch more than once: every later plan
+    reads the checkpoint instead of parsing the payloads again.
+    """
+    return decode_responses(responses).drop("payload", "doc").checkpoint(eager=True)
+
+
 def feed_scan(responses: DataFrame) -> DataFrame:
     """One row per response: whether it can be loaded, why not, and its declared count."""
     return decode_responses(responses).select(*SCAN_NAMES)
