@@ -1,6 +1,6 @@
 """Table schemas and column orders.
 
-Column names are the output contract of every job, so they are kept in one
+Column names are what every job promises its readers, so they are kept in one
 place.  Types are Spark SQL DDL strings.
 """
 
