@@ -29,10 +29,15 @@ class RawTable:
     location: str
     snapshots: Sequence[str] = field(default_factory=tuple)
 
+    _created: bool = field(default=False, init=False, repr=False)
+
     def create_if_absent(self) -> None:
         """Create an empty table with the raw schema unless one exists."""
+        if self._created:
+            return
         empty = self.spark.createDataFrame([], raw_schema())
         empty.coalesce(1).write.mode("ignore").parquet(self.location)
+        self._created = True
 
     def read(self) -> DataFrame:
         """All stored rows: the snapshots and everything appended here (creating the table if absent)."""

@@ -160,3 +160,19 @@ def test_incremental_refresh_matches_a_rebuild_on_the_odd_tables(spark, data_dir
     for g, e in zip(got, expected):
         for u, v in zip(g[3:], e[3:]):
             assert (u is None and v is None) or abs(u - v) <= 1e-6 * max(1.0, abs(v))
+
+
+def test_refresh_rebuilds_when_a_batch_died_after_appending(spark, workdir):
+    responses = three_loads(spark)
+    landing = f"{workdir}/landing"
+    root = f"{workdir}/stream"
+    land(spark, responses, landing, [10])
+    target = refresh.refresh_over(spark, landing, root, files_per_batch=1, stamp_of=lambda b: STAMP)
+    # As if a micro-batch appended to the raw table and then failed before recording its state.
+    jobs.ingest(spark, responses.filter("response_id = 11"), target.raw, STAMP)
+    land(spark, responses, landing, [11, 12])
+    target = refresh.refresh_over(spark, landing, root, files_per_batch=1, stamp_of=lambda b: STAMP)
+    stored = target.raw.read()
+    assert stored.count() == 3
+    assert same(rows(spark.read.parquet(target.ws.facts)), rows(fx.fact_table(stored)))
+    assert same(rows(spark.read.parquet(target.ws.summary)), rows(fx.hazard_summary(fx.fact_table(stored))))
