@@ -88,40 +88,33 @@ def raw_over(spark: SparkSession, folder: str, root: str) -> RawTable:
 # ---------------------------------------------------------------- parameters
 
 
-def _loadable(spark: SparkSession, folder: str) -> DataFrame:
-    return feed.loads_of(feed.decode_responses(read_responses(spark, folder))).join(
-        read_responses(spark, folder).select("response_id", "window_end"), "response_id"
-    )
+def decoded(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's responses decoded once and checkpointed, for jobs that read them twice."""
+    return feed.decoded_batch(read_responses(spark, folder))
 
 
-def latest_loaded_run(spark: SparkSession, folder: str) -> int:
-    """The run whose loadable response was fetched last."""
-    row = _loadable(spark, folder).agg(
-        F.max_by("run_id", F.struct("fetched_at", "response_id")).alias("run_id")
+def _latest_load(batch: DataFrame, column: str):
+    row = feed.loads_of(batch).agg(
+        F.max_by(column, F.struct("fetched_at", "response_id")).alias(column)
     ).first()
-    if row is None or row["run_id"] is None:
+    if row is None or row[column] is None:
         raise jobs.NothingToLoad("no loadable feed response")
-    return int(row["run_id"])
+    return row[column]
+
 
+def latest_loaded_run(spark: SparkSession, folder: str, batch: DataFrame | None = None) -> int:
+    """The run whose loadable response was fetched last (``batch``: decoded responses, if at hand)."""
+    return int(_latest_load(batch if batch is not None else decoded(spark, folder), "run_id"))
 
-def latest_loadable_response(spark: SparkSession, folder: str) -> int:
+
+def latest_loadable_response(spark: SparkSession, folder: str, batch: DataFrame | None = None) -> int:
     """The loadable response fetched last."""
-    row = _loadable(spark, folder).agg(
-        F.max_by("response_id", F.struct("fetched_at", "response_id")).alias("response_id")
-    ).first()
-    if row is None or row["response_id"] is None:
-        raise jobs.NothingToLoad("no loadable feed response")
-    return int(row["response_id"])
+    return int(_latest_load(batch if batch is not None else decoded(spark, folder), "response_id"))
 
 
-def latest_window_end(spark: SparkSession, folder: str) -> date:
+def latest_window_end(spark: SparkSession, folder: str, batch: DataFrame | None = None) -> date:
     """The last date the latest loadable response covers."""
-    row = _loadable(spark, folder).agg(
-        F.max_by("window_end", F.struct("fetched_at", "response_id")).alias("window_end")
-    ).first()
-    if row is None or row["window_end"] is None:
-        raise jobs.NothingToLoad("no loadable feed response")
-    return row["window_end"]
+    return _latest_load(batch if batch is not None else decoded(spark, folder), "window_end")
 
 
 # ---------------------------------------------------------------- facts over neo_raw
@@ -203,9 +196,11 @@ def request_windows(spark: SparkSession, folder: str) -> DataFrame:
 def trailing_window(
     spark: SparkSession, folder: str, as_of: date | None = None, stamp: datetime = DEFAULT_STAMP
 ) -> DataFrame:
+    batch = decoded(spark, folder)
     if as_of is None:
-        as_of = latest_window_end(spark, folder)
-    return feed.in_trailing_window(feed_flatten(spark, folder, stamp), as_of)
+        as_of = latest_window_end(spark, folder, batch)
+    flat = feed.flatten_loadable(batch, stamp).select(*FLAT_NAMES)
+    return feed.in_trailing_window(flat, as_of)
 
 
 def batch_preview(
@@ -247,8 +242,15 @@ def run_history(spark: SparkSession, folder: str, stamp: datetime = DEFAULT_STAM
     return loads.run_history(read_runs(spark, folder), scanned, counts)
 
 
-def run_batch(spark: SparkSession, folder: str, run_id: int, stamp: datetime) -> DataFrame:
-    """Flattened rows of one run's loadable responses, taken together."""
+def run_batch(
+    spark: SparkSession, folder: str, run_id: int | None, stamp: datetime
+) -> DataFrame:
+    """Flattened rows of one run's loadable responses, taken together; by default the latest run's."""
+    if run_id is None:
+        batch = decoded(spark, folder)
+        run_id = latest_loaded_run(spark, folder, batch)
+        mine = batch.filter(F.col("run_id") == F.lit(run_id))
+        return feed.flatten_loadable(mine, stamp).select(*FLAT_NAMES)
     mine = jobs.run_responses(read_responses(spark, folder), run_id)
     return feed.feed_flatten(mine, stamp)
 
@@ -256,17 +258,15 @@ def run_batch(spark: SparkSession, folder: str, run_id: int, stamp: datetime) ->
 def new_objects(
     spark: SparkSession, folder: str, run_id: int | None = None, stamp: datetime = DEFAULT_STAMP
 ) -> DataFrame:
-    if run_id is None:
-        run_id = latest_loaded_run(spark, folder)
-    return loads.new_rows(run_batch(spark, folder, run_id, stamp), read_raw(spark, folder)).select(*FLAT_NAMES)
+    batch = run_batch(spark, folder, run_id, stamp)
+    return loads.new_rows(batch, read_raw(spark, folder)).select(*FLAT_NAMES)
 
 
 def known_objects(
     spark: SparkSession, folder: str, run_id: int | None = None, stamp: datetime = DEFAULT_STAMP
 ) -> DataFrame:
-    if run_id is None:
-        run_id = latest_loaded_run(spark, folder)
-    return loads.known_rows(run_batch(spark, folder, run_id, stamp), read_raw(spark, folder)).select(*FLAT_NAMES)
+    batch = run_batch(spark, folder, run_id, stamp)
+    return loads.known_rows(batch, read_raw(spark, folder)).select(*FLAT_NAMES)
 
 
 # ---------------------------------------------------------------- jobs that write

@@ -176,8 +176,10 @@ def _where(decoded: DataFrame, condition: Column, names) -> DataFrame:
 
 
 def loads_of(decoded: DataFrame) -> DataFrame:
-    """One row per loadable response: ``response_id``, ``run_id``, ``fetched_at``, ``element_count``."""
-    return _where(decoded, F.col("loadable"), ("response_id", "run_id", "fetched_at", "element_count"))
+    """One row per loadable response: ``response_id``, ``run_id``, ``fetched_at``, ``window_end``, ``element_count``."""
+    return _where(
+        decoded, F.col("loadable"), ("response_id", "run_id", "fetched_at", "window_end", "element_count")
+    )
 
 
 def failures_of(decoded: DataFrame) -> DataFrame:
