@@ -62,6 +62,23 @@ SUMMARY_NAMES: tuple[str, ...] = (
     "avg_diameter_km",
 )
 
+# A feed document.  Objects stay VARIANT here so that the load checks can tell
+# an absent key from a JSON null; FEED_OBJECT_DDL then types each object.
+FEED_DOCUMENT_DDL = "element_count bigint, near_earth_objects map<string, array<variant>>"
+
+# The fields of a listed object that the raw table keeps.  Numbers are
+# declared as text and cast afterwards, so JSON numbers (kept exactly) and
+# decimal text both become the nearest double.
+FEED_OBJECT_DDL = (
+    "id string, name string, nasa_jpl_url string, "
+    "is_potentially_hazardous_asteroid boolean, is_sentry_object boolean, "
+    "absolute_magnitude_h string, "
+    "estimated_diameter struct<kilometers: struct<estimated_diameter_min: string, estimated_diameter_max: string>>, "
+    "close_approach_data array<struct<close_approach_date: string, "
+    "relative_velocity: struct<kilometers_per_hour: string>, "
+    "miss_distance: struct<kilometers: string>, orbiting_body: string>>"
+)
+
 # Saved feed responses, one row per HTTP response.
 FEED_RESPONSES_DDL = (
     "response_id bigint, run_id bigint, window_start date, window_end date, "

@@ -7,7 +7,8 @@ A feed response body is a JSON document::
 
 Each payload is parsed once, into a VARIANT, and everything else reads that
 value: whether the response can be loaded (and if not, why), its declared
-count, and one row per listed object.  VARIANT keeps the difference between an
+count, and one row per listed object.  The document and each object are cast
+to declared schemas (``FEED_DOCUMENT_DDL``, ``FEED_OBJECT_DDL``).  VARIANT keeps the difference between an
 absent key (SQL NULL) and a JSON null, which decides whether a response is
 loadable.  The checks run per response with higher-order functions, so
 decoding needs no shuffle; flattening is two generators in the same stage.
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from perigee.functions.stamps import format_stamp
-from perigee.schemas import FLAT_NAMES
+from perigee.schemas import FEED_DOCUMENT_DDL, FEED_OBJECT_DDL, FLAT_NAMES
 
 # Keys every listed object must carry (their values may be null).
 REQUIRED_OBJECT_KEYS: tuple[str, ...] = (
@@ -76,15 +77,6 @@ def _is_object(v: Column) -> Column:
     return F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
 
 
-def _as_double(v: Column, path: str) -> Column:
-    """A number or decimal text at ``path`` as the nearest double.
-
-    Going through the text keeps the conversion correctly rounded for JSON
-    numbers, which VARIANT stores as exact decimals.
-    """
-    return F.variant_get(v, path, "string").cast("double")
-
-
 def _object_complete(o: Column) -> Column:
     """Every required key present, and a non-null diameter object with km bounds."""
     cond = F.lit(True)
@@ -134,9 +126,8 @@ def decode_responses(responses: DataFrame) -> DataFrame:
         F.when(F.col("status_code") == OK_STATUS, F.try_parse_json(F.col("payload"))),
     )
     with_days = parsed.withColumn(
-        "days",
-        F.try_variant_get(F.col("doc"), "$.near_earth_objects", "map<string,array<variant>>"),
-    )
+        "envelope", F.try_variant_get(F.col("doc"), "$", f"struct<{FEED_DOCUMENT_DDL}>")
+    ).withColumn("days", F.col("envelope.near_earth_objects"))
     day_lists = F.map_values(F.col("days"))
     objects = F.flatten(F.transform(day_lists, lambda a: F.coalesce(a, F.array().cast("array<variant>"))))
     missing = (
@@ -156,12 +147,8 @@ def decode_responses(responses: DataFrame) -> DataFrame:
         "loadable", F.col("failure_reason").isNull()
     )
     return classified.withColumn(
-        "element_count",
-        F.when(
-            F.col("loadable"),
-            F.try_variant_get(F.col("doc"), "$.element_count", "bigint"),
-        ),
-    )
+        "element_count", F.when(F.col("loadable"), F.col("envelope.element_count"))
+    ).drop("envelope")
 
 
 def _where(decoded: DataFrame, condition: Column, names) -> DataFrame:
@@ -227,32 +214,35 @@ def listed_objects(decoded: DataFrame) -> DataFrame:
 def object_columns(objects: DataFrame, stamp: datetime) -> DataFrame:
     """Raw columns of each listed object, keeping the provenance columns.
 
-    The approach is element 0 of ``close_approach_data``; later approaches are
-    ignored, and a null or empty list means none.  Velocity and distance are
-    0.0 when the approach, its parent object or the field is absent.
+    Each object is cast once to the declared object schema.  The approach is
+    element 0 of ``close_approach_data``; later approaches are ignored, and a
+    null or empty list means none.  Velocity and distance are 0.0 when the
+    approach, its parent object or the field is absent.
     """
-    o = F.col("obj")
-    approach = _first_approach(o)
-    return objects.select(
+    typed = objects.withColumn("o", F.variant_get(F.col("obj"), "$", f"struct<{FEED_OBJECT_DDL}>"))
+    o = F.col("o")
+    approach = F.get(o["close_approach_data"], 0)
+    km = o["estimated_diameter"]["kilometers"]
+    return typed.select(
         "response_id",
         "run_id",
         "fetched_at",
         "feed_date",
         "entry_pos",
-        F.variant_get(o, "$.id", "string").alias("neo_id"),
-        F.variant_get(o, "$.name", "string").alias("neo_name"),
-        F.variant_get(o, "$.nasa_jpl_url", "string").alias("nasa_jpl_url"),
-        F.variant_get(o, "$.is_potentially_hazardous_asteroid", "boolean").alias("is_potentially_hazardous"),
-        F.variant_get(o, "$.is_sentry_object", "boolean").alias("is_sentry_object"),
-        _as_double(o, "$.absolute_magnitude_h").alias("abs_magnitude"),
-        _as_double(o, "$.estimated_diameter.kilometers.estimated_diameter_min").alias("min_diameter_km"),
-        _as_double(o, "$.estimated_diameter.kilometers.estimated_diameter_max").alias("max_diameter_km"),
-        F.variant_get(approach, "$.close_approach_date", "string").alias("close_approach_date"),
-        F.coalesce(_as_double(approach, "$.relative_velocity.kilometers_per_hour"), F.lit(0.0)).alias(
+        o["id"].alias("neo_id"),
+        o["name"].alias("neo_name"),
+        o["nasa_jpl_url"].alias("nasa_jpl_url"),
+        o["is_potentially_hazardous_asteroid"].alias("is_potentially_hazardous"),
+        o["is_sentry_object"].alias("is_sentry_object"),
+        o["absolute_magnitude_h"].cast("double").alias("abs_magnitude"),
+        km["estimated_diameter_min"].cast("double").alias("min_diameter_km"),
+        km["estimated_diameter_max"].cast("double").alias("max_diameter_km"),
+        approach["close_approach_date"].alias("close_approach_date"),
+        F.coalesce(approach["relative_velocity"]["kilometers_per_hour"].cast("double"), F.lit(0.0)).alias(
             "relative_velocity_kmh"
         ),
-        F.coalesce(_as_double(approach, "$.miss_distance.kilometers"), F.lit(0.0)).alias("miss_distance_km"),
-        F.variant_get(approach, "$.orbiting_body", "string").alias("orbiting_body"),
+        F.coalesce(approach["miss_distance"]["kilometers"].cast("double"), F.lit(0.0)).alias("miss_distance_km"),
+        approach["orbiting_body"].alias("orbiting_body"),
         F.lit(format_stamp(stamp)).alias("ingested_at"),
     )
 
