@@ -185,6 +185,11 @@ def feed_scan(spark: SparkSession, folder: str) -> DataFrame:
     return feed.feed_scan(read_responses(spark, folder))
 
 
+def failed_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """Every saved response that no load can take, with the reason, as ingest logs them."""
+    return feed.failures_of(feed.decode_responses(read_responses(spark, folder)))
+
+
 def feed_flatten(spark: SparkSession, folder: str, stamp: datetime = DEFAULT_STAMP) -> DataFrame:
     return feed.feed_flatten(read_responses(spark, folder), stamp)
 

@@ -64,6 +64,10 @@ SCAN_NAMES: tuple[str, ...] = (
     "element_count",
 )
 
+# Columns of a response that cannot be loaded: the scan columns that still
+# say something once ``loadable`` is false and no count was declared.
+FAILURE_NAMES: tuple[str, ...] = tuple(n for n in SCAN_NAMES if n not in ("loadable", "element_count"))
+
 OK_STATUS = 200
 
 
@@ -170,8 +174,8 @@ def loads_of(decoded: DataFrame) -> DataFrame:
 
 
 def failures_of(decoded: DataFrame) -> DataFrame:
-    """The scan rows of responses that cannot be loaded."""
-    return _where(decoded, ~F.col("loadable"), SCAN_NAMES)
+    """One row per response that cannot be loaded, with its ``failure_reason``."""
+    return _where(decoded, ~F.col("loadable"), FAILURE_NAMES)
 
 
 def decoded_batch(responses: DataFrame) -> DataFrame:

@@ -28,6 +28,14 @@ def test_scan(spark, data_dir, models, scale):
     assert got == expected
 
 
+@pytest.mark.parametrize("scale", SCALES)
+def test_failed_loads_are_the_unloadable_responses(spark, data_dir, models, scale):
+    got = tables.failed_loads(spark, f"{data_dir}/{scale}")
+    assert "loadable" not in got.columns and "element_count" not in got.columns
+    expected = {k: reason for k, (reason, _) in models[scale]["scan"].items() if reason is not None}
+    assert {r["response_id"]: r["failure_reason"] for r in got.collect()} == expected
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_flatten(spark, data_dir, models, scale):
     got = rows(tables.feed_flatten(spark, f"{data_dir}/{scale}", STAMP))
