@@ -114,6 +114,21 @@ def _numbers_readable(o: Column) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
+def _spread(responses: DataFrame) -> DataFrame:
+    """Responses spread over at least as many tasks as the cluster has cores.
+
+    Parsing is the expensive step, and a Parquet row group holds many large
+    bodies, so a small table can reach the parse as one or two tasks.  Only
+    then are the payloads shuffled out (adaptive execution sizes the
+    partitions from their bytes); a large table already scans as many tasks
+    and is parsed where it is read, without moving its payloads.
+    """
+    cores = responses.sparkSession.sparkContext.defaultParallelism
+    if responses.rdd.getNumPartitions() >= cores:
+        return responses
+    return responses.repartition("response_id")
+
+
 def decode_responses(responses: DataFrame) -> DataFrame:
     """Parse each payload and classify the response.
 
@@ -122,10 +137,7 @@ def decode_responses(responses: DataFrame) -> DataFrame:
     ``failure_reason`` and ``element_count`` (declared count of a loadable
     response).  Non-200 bodies are never parsed.
     """
-    # Spread payloads over tasks before parsing: a row group holds many large
-    # bodies.  Adaptive execution sizes the partitions from the payload bytes.
-    spread = responses.repartition("response_id")
-    parsed = spread.withColumn(
+    parsed = _spread(responses).withColumn(
         "doc",
         F.when(F.col("status_code") == OK_STATUS, F.try_parse_json(F.col("payload"))),
     )

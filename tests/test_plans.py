@@ -37,3 +37,19 @@ def test_run_filter_reaches_the_scan(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     df = tables.new_objects(spark, folder, run_id=tables.latest_loaded_run(spark, folder))
     assert "PushedFilters: [IsNotNull(run_id), EqualTo(run_id," in plan_text(df)
+
+
+def _parse_input_exchanges(decoded) -> int:
+    return plan_text(decoded.select("response_id", "loadable")).count("hashpartitioning(response_id")
+
+
+def test_payloads_move_only_when_the_scan_is_narrow(spark):
+    from perigee.sources import feed
+    from helpers import document, responses_frame, at
+
+    cores = spark.sparkContext.defaultParallelism
+    items = [(i, 1, at(20), document({"2026-06-20": []})) for i in range(2 * cores)]
+    narrow = responses_frame(spark, items).coalesce(1)
+    wide = responses_frame(spark, items).repartition(cores)
+    assert _parse_input_exchanges(feed.decode_responses(narrow)) == 1
+    assert _parse_input_exchanges(feed.decode_responses(wide)) == 0
