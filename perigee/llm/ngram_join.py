@@ -4,7 +4,8 @@ Shingles are ordered from rare to frequent, and a document enters the inverted l
 of its rarest ones only: so many that a partner with the required overlap must share
 one of them.  These short lists are merged by the sorted shuffle.  The long lists of
 frequent shingles are never read through: a candidate's are probed by binary search
-in the partner's sorted set, which gives the exact overlap.
+in the partner's sorted set, which gives the exact overlap.  Before that, small
+parity sketches rule out pairs that surely differ too much.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from perigee.llm.hashing import shingles
 WORDS = 4
 PERCENT = 85
 SKETCH_BITS = 20
+PARITY_WORDS = 8
 BROADCAST_ROWS = 2_000_000
 
 
@@ -31,6 +33,21 @@ def _name(hashes: np.ndarray) -> int | None:
     return int.from_bytes(hashlib.blake2b(hashes.tobytes(), digest_size=8).digest(), "big", signed=True) if len(hashes) else None
 
 
+def _parity(hashes: np.ndarray) -> np.ndarray:
+    """For each of 512 hash buckets, whether it holds an odd number of shingles.
+
+    Two sets differ in at least as many shingles as there are bits that differ.
+    """
+    odd = np.bincount((hashes & np.uint64(64 * PARITY_WORDS - 1)).astype(np.int64), minlength=64 * PARITY_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def _differ_little(a: str, b: str, percent: int) -> Column:
+    """Whether the parities of two sets leave room for the overlap."""
+    bits = sum(F.bit_count(F.get(f"{a}.parity", i).bitwiseXOR(F.get(f"{b}.parity", i))) for i in range(PARITY_WORDS))
+    return (100 + percent) * bits <= (100 - percent) * (F.col(f"{a}.size") + F.col(f"{b}.size"))
+
+
 def _frequencies(docs: DataFrame, words: int) -> np.ndarray:
     """How many shingles of the corpus fall into each of 2 ** SKETCH_BITS hash buckets."""
     rows = 64
@@ -85,12 +102,14 @@ def _may_link(a: str, b: str, percent: int) -> Column:
 
 def _verified(pairs: DataFrame, docs: DataFrame, names: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs `a`-`b` of set names whose shingles overlap enough."""
+    sets = names.where("name is not null").groupBy("name").agg(F.struct(F.first("n_shingles").alias("size"), F.first("parity").alias("parity")).alias("set"))
+    pairs = stored(pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").where(_differ_little("x", "y", percent)).select("a", "b"))
     wanted = pairs.select(F.col("a").alias("name")).union(pairs.select("b")).distinct()
     ids = stored(names.join(wanted, "name", "left_semi").groupBy("name").agg(F.min("text_hash").alias("_hash")).select("_hash"))
     if ids.count() <= BROADCAST_ROWS:
         ids = F.broadcast(ids)
 
-    def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [shingles(text, words) for text in batch["text"]]
             yield pd.DataFrame({"name": [_name(x) for x in found], "hashes": [x.tobytes() for x in found]})
@@ -107,7 +126,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, names: DataFrame, words: int, p
 
     texts = docs.select("text").join(ids, F.xxhash64("text") == F.col("_hash"), "left_semi")
     # One text stands for all its copies.
-    known = stored(texts.mapInPandas(sets, "name long, hashes binary").groupBy("name").agg(F.first("hashes").alias("hashes")))
+    known = stored(texts.mapInPandas(listed, "name long, hashes binary").groupBy("name").agg(F.first("hashes").alias("hashes")))
     return stored(
         pairs.join(known.toDF("a", "x"), "a").join(known.toDF("b", "y"), "b").mapInPandas(overlap, "a long, b long")
     )
@@ -125,32 +144,37 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
             found = [shingles(text, words) for text in batch["text"]]
             yield pd.DataFrame({
                 "doc_id": batch["doc_id"], "text_hash": batch["text_hash"], "n_shingles": [len(x) for x in found],
-                "name": pd.array([_name(x) for x in found], dtype="Int64"),
+                "name": pd.array([_name(x) for x in found], dtype="Int64"), "parity": [_parity(x) for x in found],
             })
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     names = stored(
         docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-        .mapInPandas(name, f"doc_id {id_type}, text_hash long, n_shingles long, name long")
+        .mapInPandas(name, f"doc_id {id_type}, text_hash long, n_shingles long, name long, parity array<long>")
     )
     entries = stored(_short_lists(docs, words, percent))
+    lists = entries.groupBy("shingle").agg(F.min("name").alias("low"), F.max("name").alias("high")).where("low < high").select("shingle")
+    shared = stored(entries.join(lists, "shingle").distinct())
     # First every set against the one whose list entry comes earliest, which settles groups of near copies.
-    entry = F.struct("place", "name", "size")
-    heads = entries.groupBy("shingle").agg(F.min(entry).alias("head"), F.min("name").alias("low"), F.max("name").alias("high")).where("low < high").select("shingle", "head")
-    shared = stored(entries.join(heads, "shingle"))
+    heads = shared.groupBy("shingle").agg(F.min(F.struct("place", "name", "size")).alias("head"))
     pairs = stored(
-        shared.select(F.struct("name", "size", "place").alias("x"), "head").where("x.name <> head.name").where(_may_link("x", "head", percent))
+        shared.select("shingle", F.struct("name", "size", "place").alias("x")).join(heads, "shingle")
+        .where("x.name <> head.name").where(_may_link("x", "head", percent))
         .select(F.greatest("x.name", "head.name").alias("a"), F.least("x.name", "head.name").alias("b")).distinct()
     )
     links = _verified(pairs, docs, names, words, percent)
     # Then the sets that a list holds from different groups.
-    groups = components(links)
-    grouped = shared.join(groups.toDF("name", "grp"), "name", "left").select("shingle", F.struct("name", "size", "place", F.coalesce("grp", "name").alias("grp")).alias("x")).distinct()
-    mixed = grouped.groupBy("shingle").agg(F.min("x.grp").alias("low"), F.max("x.grp").alias("high")).where("low < high").select("shingle")
-    grouped = stored(grouped.join(mixed, "shingle", "left_semi"))
+    groups = components(links).toDF("name", "grp")
+    grouped = shared.join(groups, "name", "left").withColumn("grp", F.coalesce("grp", "name"))
+    mixed = grouped.groupBy("shingle").agg(F.min("grp").alias("low"), F.max("grp").alias("high")).where("low < high").select("shingle")
+    parities = names.where("name is not null").groupBy("name").agg(F.first("parity").alias("parity"))
+    grouped = stored(
+        grouped.join(mixed, "shingle", "left_semi").join(parities, "name")
+        .select("shingle", F.struct("name", "size", "place", "grp", "parity").alias("x"))
+    )
     rest = (
-        grouped.join(grouped.withColumnRenamed("x", "y"), "shingle")
-        .where("x.name > y.name and x.grp <> y.grp").where(_may_link("x", "y", percent))
+        grouped.join(grouped.toDF("shingle", "y"), "shingle")
+        .where("x.name > y.name and x.grp <> y.grp").where(_may_link("x", "y", percent)).where(_differ_little("x", "y", percent))
         .select(F.col("x.name").alias("a"), F.col("y.name").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti")
     )
     links = links.union(_verified(stored(rest), docs, names, words, percent))
