@@ -69,6 +69,11 @@ def _known(text: Column, ends: str) -> Column:
     return F.filter(F.transform(cued, lambda s: F.element_at(identifiers, F.trim(F.lower(F.regexp_replace(s, "[^\\p{L}\\p{N}]+", " "))))), lambda x: x.isNotNull())
 
 
+def _in_order(rule: list[str]) -> str:
+    """Pattern of the rule's identifiers in a spaced list, with others between them or not."""
+    return f" {' (?:.* )?'.join(rule)} "
+
+
 def scan_licenses(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, licenses (sorted, distinct), sentences (identifiers in text order).
 
@@ -85,10 +90,10 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     text = F.concat(F.lit(" "), F.array_join("sentences", " "), F.lit(" "))
     matches = []
     for name, rule in RULES:
-        met = F.rlike(text, F.lit(" .*".join(f" {s}" for s in rule) + " "))
+        met = F.rlike(text, F.lit(_in_order(rule)))
         for _, other in RULES:
             if len(other) > len(rule) and other[: len(rule)] == rule:
-                met = met & ~F.rlike(text, F.lit(" .*".join(f" {s}" for s in other) + " "))
+                met = met & ~F.rlike(text, F.lit(_in_order(other)))
         matches.append(F.when(met, F.lit(name)))
     return found.select("doc_id", F.array_sort(F.array_distinct(F.array_compact(F.array(*matches)))).alias("licenses"), "sentences")
 

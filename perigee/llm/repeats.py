@@ -61,13 +61,14 @@ def _repeated_starts(docs: DataFrame, length: int) -> DataFrame:
             yield pd.concat(found)
 
     samples = docs.select("key", "text").mapInPandas(sample, "seed long, context long, key long, first int, last int")
-    common = samples.groupBy("seed").agg(F.count("*").alias("n"), F.min("context").alias("low"), F.max("context").alias("high")).where("n > 1")
-    shared = stored(samples.join(common.select("seed", (F.col("low") < F.col("high")).alias("mixed")), "seed"))
+    common = samples.groupBy("seed").count().where("count > 1").select("seed")
+    shared = stored(samples.join(common, "seed"))
     place = F.struct("key", "first", "last")
-    contexts = stored(shared.groupBy("seed", "context").agg(F.count("*").alias("n"), F.min(place).alias("place"), F.first("mixed").alias("mixed")))
+    contexts = stored(shared.groupBy("seed", "context").agg(F.count("*").alias("n"), F.min(place).alias("place")))
     whole = shared.join(contexts.where("n > 1").select("seed", "context"), ["seed", "context"], "left_semi").select("key", "first", "last")
     # Where a seed stands in several contexts, one of each kind is looked at stretch by stretch.
-    open_ranges = contexts.where("mixed").select("place.*", (F.col("n") > 1).alias("known"))
+    mixed = contexts.groupBy("seed").count().where("count > 1").select("seed")
+    open_ranges = contexts.join(mixed, "seed", "left_semi").select("place.*", (F.col("n") > 1).alias("known"))
 
     def stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -75,7 +76,8 @@ def _repeated_starts(docs: DataFrame, length: int) -> DataFrame:
                 starts = np.concatenate([np.arange(r["first"], r["last"] + 1) for r in ranges])
                 known = np.repeat([r["known"] for r in ranges], [r["last"] - r["first"] + 1 for r in ranges])
                 hashes = stretch_hashes(running_sums(_bytes(text)), starts, starts + length).view(np.int64)
-                yield pd.DataFrame({"stretch": hashes, "key": key, "first": starts, "known": known})
+                # Known repeats are only looked up, so their place is not needed.
+                yield pd.DataFrame({"stretch": hashes, "key": np.where(known, 0, key), "first": np.where(known, 0, starts), "known": known})
 
     listed = open_ranges.groupBy("key").agg(F.collect_list(F.struct("first", "last", "known")).alias("ranges"))
     compared = stored(
