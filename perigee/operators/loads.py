@@ -36,9 +36,14 @@ def _load_key() -> Column:
     return F.struct(*[F.col(c) for c in LOAD_ORDER])
 
 
-def stored_keys(stored: DataFrame) -> DataFrame:
-    """Distinct keys of the stored raw table (NULL included once)."""
-    return stored.select("neo_id").distinct()
+def stored_keys(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Distinct keys of ``batch`` that the stored raw table holds (NULL included once).
+
+    The stored keys are first reduced to those of the batch, whose few keys
+    Spark can broadcast, so a small load does not shuffle the stored table.
+    """
+    s, k = stored.select("neo_id").alias("s"), batch.select("neo_id").distinct().alias("k")
+    return s.join(k, F.col("s.neo_id").eqNullSafe(F.col("k.neo_id")), "left_semi").distinct()
 
 
 def first_loads(rows: DataFrame) -> DataFrame:
@@ -69,14 +74,14 @@ def new_rows(batch: DataFrame, stored: DataFrame) -> DataFrame:
 
     Repeats within the batch all survive; values are not compared.
     """
-    keys = stored_keys(stored).alias("s")
+    keys = stored_keys(stored, batch).alias("s")
     b = batch.alias("b")
     return b.join(keys, F.col("b.neo_id").eqNullSafe(F.col("s.neo_id")), "left_anti")
 
 
 def known_rows(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """Batch rows whose key is already stored; with :func:`new_rows` they make the whole batch."""
-    keys = stored_keys(stored).alias("s")
+    keys = stored_keys(stored, batch).alias("s")
     b = batch.alias("b")
     return b.join(keys, F.col("b.neo_id").eqNullSafe(F.col("s.neo_id")), "left_semi")
 

@@ -151,7 +151,7 @@ def transform(
     report = qc.report_rows(counts)
     spark.createDataFrame(report, qc.REPORT_DDL).coalesce(1).write.mode("overwrite").parquet(ws.quality)
     for row in report:
-        log.info("Check %d: %s", row["check_no"], row["message"])
+        log.log(logging.INFO if row["passed"] else logging.WARNING, "Check %d: %s", row["check_no"], row["message"])
     if raise_on_failure:
         qc.enforce(report)
     return TransformResult(
@@ -173,7 +173,7 @@ def gated_publish(
     facts = fx.fact_table(raw_rows)
     report = qc.report_rows(qc.violation_counts(facts).first())
     for row in report:
-        log.info("Check %d: %s", row["check_no"], row["message"])
+        log.log(logging.INFO if row["passed"] else logging.WARNING, "Check %d: %s", row["check_no"], row["message"])
     if qc.failed_messages(report):
         if raise_on_failure:
             qc.enforce(report)

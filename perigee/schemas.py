@@ -73,10 +73,12 @@ FEED_OBJECT_DDL = (
     "id string, name string, nasa_jpl_url string, "
     "is_potentially_hazardous_asteroid boolean, is_sentry_object boolean, "
     "absolute_magnitude_h string, "
-    "estimated_diameter struct<kilometers: struct<estimated_diameter_min: string, estimated_diameter_max: string>>, "
-    "close_approach_data array<struct<close_approach_date: string, "
-    "relative_velocity: struct<kilometers_per_hour: string>, "
-    "miss_distance: struct<kilometers: string>, orbiting_body: string>>"
+    "estimated_diameter struct<kilometers: struct<estimated_diameter_min: string, estimated_diameter_max: string>>"
+)
+# Only an object's first approach is typed: later ones may hold anything.
+FEED_APPROACH_DDL = (
+    "close_approach_date string, relative_velocity struct<kilometers_per_hour: string>, "
+    "miss_distance struct<kilometers: string>, orbiting_body string"
 )
 
 # Saved feed responses, one row per HTTP response.

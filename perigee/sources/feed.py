@@ -22,7 +22,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from perigee.functions.stamps import format_stamp
-from perigee.schemas import FEED_DOCUMENT_DDL, FEED_OBJECT_DDL, FLAT_NAMES
+from perigee.schemas import FEED_DOCUMENT_DDL, FEED_APPROACH_DDL, FEED_OBJECT_DDL, FLAT_NAMES
+from perigee.sources.windows import parse_iso_date
 
 # Keys every listed object must carry (their values may be null).
 REQUIRED_OBJECT_KEYS: tuple[str, ...] = (
@@ -114,21 +115,6 @@ def _numbers_readable(o: Column) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
-def _spread(responses: DataFrame) -> DataFrame:
-    """Responses spread over at least as many tasks as the cluster has cores.
-
-    Parsing is the expensive step, and a Parquet row group holds many large
-    bodies, so a small table can reach the parse as one or two tasks.  Only
-    then are the payloads shuffled out (adaptive execution sizes the
-    partitions from their bytes); a large table already scans as many tasks
-    and is parsed where it is read, without moving its payloads.
-    """
-    cores = responses.sparkSession.sparkContext.defaultParallelism
-    if responses.rdd.getNumPartitions() >= cores:
-        return responses
-    return responses.repartition("response_id")
-
-
 def decode_responses(responses: DataFrame) -> DataFrame:
     """Parse each payload and classify the response.
 
@@ -137,7 +123,7 @@ def decode_responses(responses: DataFrame) -> DataFrame:
     ``failure_reason`` and ``element_count`` (declared count of a loadable
     response).  Non-200 bodies are never parsed.
     """
-    parsed = _spread(responses).withColumn(
+    parsed = responses.withColumn(
         "doc",
         F.when(F.col("status_code") == OK_STATUS, F.try_parse_json(F.col("payload"))),
     )
@@ -230,14 +216,14 @@ def listed_objects(decoded: DataFrame) -> DataFrame:
 def object_columns(objects: DataFrame, stamp: datetime) -> DataFrame:
     """Raw columns of each listed object, keeping the provenance columns.
 
-    Each object is cast once to the declared object schema.  The approach is
+    Each object and its first approach are cast to their declared schemas.  The approach is
     element 0 of ``close_approach_data``; later approaches are ignored, and a
     null or empty list means none.  Velocity and distance are 0.0 when the
     approach, its parent object or the field is absent.
     """
     typed = objects.withColumn("o", F.variant_get(F.col("obj"), "$", f"struct<{FEED_OBJECT_DDL}>"))
-    o = F.col("o")
-    approach = F.get(o["close_approach_data"], 0)
+    typed = typed.withColumn("approach", F.variant_get(_first_approach(F.col("obj")), "$", f"struct<{FEED_APPROACH_DDL}>"))
+    o, approach = F.col("o"), F.col("approach")
     km = o["estimated_diameter"]["kilometers"]
     return typed.select(
         "response_id",
@@ -275,7 +261,7 @@ def feed_flatten(responses: DataFrame, stamp: datetime) -> DataFrame:
 
 def in_trailing_window(flat: DataFrame, as_of) -> DataFrame:
     """Flattened rows whose feed date lies from ``as_of`` minus 7 days to ``as_of``, both included."""
-    day = F.to_date(F.col("feed_date"), "yyyy-MM-dd")
+    day = parse_iso_date(F.col("feed_date"))
     end = F.lit(as_of).cast("date")
     return flat.filter(day.between(F.date_sub(end, 7), end))
 

@@ -23,11 +23,6 @@ from pyspark.sql import DataFrame, SparkSession
 from perigee.schemas import RAW_NAMES, raw_schema
 
 
-# Rows per appended file: a load writes about n / ROWS_PER_FILE files, so daily
-# loads and micro-batches do not leave the table as thousands of tiny files.
-ROWS_PER_FILE = 1_000_000
-
-
 @dataclass
 class RawTable:
     spark: SparkSession
@@ -59,6 +54,6 @@ class RawTable:
         fixed = rows.checkpoint(eager=True)
         n = fixed.count()
         if n:
-            files = min(fixed.rdd.getNumPartitions(), max(1, -(-n // ROWS_PER_FILE)))
-            fixed.select(*RAW_NAMES).coalesce(files).write.mode("append").parquet(self.location)
+            # Spark sizes the files, so small loads do not leave many tiny ones.
+            fixed.select(*RAW_NAMES).hint("rebalance").write.mode("append").parquet(self.location)
         return fixed, n

@@ -12,19 +12,20 @@ from perigee.plans import tables
 
 STAMP = "2026-06-20T00:00:00"
 
+# Made-up objects with measures whose results are easy to work out.
 CLEAN = [
-    dict(neo_id="1001", neo_name="Test A", is_potentially_hazardous=False, is_sentry_object=False,
-         abs_magnitude=20.5, min_diameter_km=0.05, max_diameter_km=0.1, close_approach_date="2026-06-20",
-         relative_velocity_kmh=45000.0, miss_distance_km=5000000.0, orbiting_body="Earth", ingested_at=STAMP),
-    dict(neo_id="1002", neo_name="Test B", is_potentially_hazardous=True, is_sentry_object=False,
-         abs_magnitude=18.2, min_diameter_km=0.5, max_diameter_km=1.0, close_approach_date="2026-06-21",
-         relative_velocity_kmh=60000.0, miss_distance_km=800000.0, orbiting_body="Earth", ingested_at=STAMP),
-    dict(neo_id="1003", neo_name="Test C", is_potentially_hazardous=False, is_sentry_object=False,
-         abs_magnitude=22.0, min_diameter_km=0.001, max_diameter_km=0.005, close_approach_date="2026-06-22",
-         relative_velocity_kmh=30000.0, miss_distance_km=40000000.0, orbiting_body="Earth", ingested_at=STAMP),
+    dict(neo_id="731", neo_name="Wren", is_potentially_hazardous=False, is_sentry_object=True,
+         abs_magnitude=16.1, min_diameter_km=1.4, max_diameter_km=2.2, close_approach_date="2031-02-03",
+         relative_velocity_kmh=16093.44, miss_distance_km=7688000.0, orbiting_body="Venus", ingested_at=STAMP),
+    dict(neo_id="732", neo_name="Finch", is_potentially_hazardous=True, is_sentry_object=False,
+         abs_magnitude=24.4, min_diameter_km=0.03, max_diameter_km=0.07, close_approach_date="2031-05-17",
+         relative_velocity_kmh=80467.2, miss_distance_km=19220000.0, orbiting_body="Earth", ingested_at=STAMP),
+    dict(neo_id="733", neo_name="Heron", is_potentially_hazardous=False, is_sentry_object=False,
+         abs_magnitude=19.9, min_diameter_km=0.2, max_diameter_km=0.4, close_approach_date="2031-11-29",
+         relative_velocity_kmh=32186.88, miss_distance_km=96100000.0, orbiting_body="Earth", ingested_at=STAMP),
 ]
-NO_APPROACH = dict(neo_id="9999", neo_name="No approach", is_potentially_hazardous=False, is_sentry_object=False,
-                   abs_magnitude=25.0, min_diameter_km=0.01, max_diameter_km=0.02, relative_velocity_kmh=0.0,
+NO_APPROACH = dict(neo_id="740", neo_name="Never near", is_potentially_hazardous=False, is_sentry_object=False,
+                   abs_magnitude=18.0, min_diameter_km=0.6, max_diameter_km=0.8, relative_velocity_kmh=0.0,
                    miss_distance_km=0.0, ingested_at=STAMP)
 
 
@@ -38,25 +39,21 @@ def test_fact_rows_keep_count_and_drop_url(spark):
 def test_worked_measures_and_classes(spark):
     facts = fx.fact_table(raw_frame(spark, CLEAN + [NO_APPROACH]))
     got = {r["neo_id"]: r for r in facts.collect()}
-    assert got["1001"]["avg_diameter_km"] == 0.075
-    assert got["1001"]["relative_velocity_mph"] == 27961.70
-    assert got["1001"]["miss_distance_lunar"] == 13.0073
-    assert got["1002"]["relative_velocity_mph"] == 37282.27
-    assert got["1003"]["miss_distance_lunar"] == 104.0583
-    assert [got[k]["size_category"] for k in ("1001", "1002", "1003")] == [
-        "Medium (10m - 100m)", "Large (100m - 1km)", "Small (< 10m)"]
-    assert got["1003"]["proximity_category"] == "Moderate (10M - 50M km)"
-    assert got["9999"]["size_category"] == "Medium (10m - 100m)"
-    assert got["9999"]["proximity_category"] == "Very Close (< 1M km)"
-    assert got["9999"]["relative_velocity_mph"] == 0.0
+    assert [got[k]["avg_diameter_km"] for k in ("731", "732", "733")] == [1.8, 0.05, 0.3]
+    assert [got[k]["relative_velocity_mph"] for k in ("731", "732", "733", "740")] == [10000.0, 50000.0, 20000.0, 0.0]
+    assert [got[k]["miss_distance_lunar"] for k in ("731", "732", "733")] == [20.0, 50.0, 250.0]
+    assert [got[k]["size_category"] for k in ("731", "732", "733", "740")] == [
+        "Very Large (1km+)", "Medium (10m - 100m)", "Large (100m - 1km)", "Large (100m - 1km)"]
+    assert [got[k]["proximity_category"] for k in ("731", "732", "733", "740")] == [
+        "Close (1M - 10M km)", "Moderate (10M - 50M km)", "Distant (50M+ km)", "Very Close (< 1M km)"]
 
 
 def test_summary_worked_example_in_order(spark):
     summary = fx.ordered_summary(fx.hazard_summary(fx.fact_table(raw_frame(spark, CLEAN + [NO_APPROACH]))))
     assert [tuple(r) for r in summary.collect()] == [
-        (True, "Large (100m - 1km)", 1, 800000.0, 800000.0, 60000.0, 60000.0, 0.75),
-        (False, "Medium (10m - 100m)", 2, 2500000.0, 0.0, 22500.0, 45000.0, 0.045),
-        (False, "Small (< 10m)", 1, 40000000.0, 40000000.0, 30000.0, 30000.0, 0.003),
+        (True, "Medium (10m - 100m)", 1, 19220000.0, 19220000.0, 80467.2, 80467.2, 0.05),
+        (False, "Large (100m - 1km)", 2, 48050000.0, 0.0, 16093.44, 32186.88, 0.5),
+        (False, "Very Large (1km+)", 1, 7688000.0, 7688000.0, 16093.44, 16093.44, 1.8),
     ]
 
 
@@ -98,7 +95,7 @@ def test_proximity_band_edges(spark):
 def test_hazard_filter_drops_false_and_null(spark):
     recs = CLEAN + [dict(neo_id="x", is_potentially_hazardous=None)]
     got = fx.hazardous_objects(fx.fact_table(raw_frame(spark, recs)))
-    assert [r["neo_id"] for r in got.collect()] == ["1002"]
+    assert [r["neo_id"] for r in got.collect()] == ["732"]
 
 
 def test_summary_order_ties_by_size_and_null_flag_last(spark):

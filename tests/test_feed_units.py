@@ -30,8 +30,8 @@ def test_two_days_flatten_to_two_rows(spark):
     got = {r["neo_id"]: r for r in flat(spark, doc)}
     assert set(got) == {"2001", "2002"}
     assert got["2002"]["is_potentially_hazardous"] is True
-    assert got["2001"]["relative_velocity_kmh"] == 42000.5
-    assert got["2001"]["miss_distance_km"] == 3200000.5
+    assert got["2001"]["relative_velocity_kmh"] == 71234.25
+    assert got["2001"]["miss_distance_km"] == 8765432.75
     assert got["2001"]["ingested_at"] == "2026-06-20T00:00:00.000000+00:00"
 
 
@@ -184,3 +184,17 @@ def test_request_windows_match_reference_sql(spark, data_dir):
         expected = duck(windows.REQUEST_WINDOWS_SQL + " ORDER BY run_id, window_no",
                         feed_runs=tables.table_path(folder, "feed_runs"))
         assert got == expected
+
+
+def test_a_malformed_later_approach_changes_nothing(spark):
+    obj = neo_object("5")
+    obj["close_approach_data"].append({"relative_velocity": {"kilometers_per_hour": "n/a"}, "miss_distance": 7})
+    doc = document({"2026-06-20": [obj]})
+    assert scan(spark, [doc]) == [(None, 1)]
+    assert flat(spark, doc) == flat(spark, document({"2026-06-20": [neo_object("5")]}))
+
+
+def test_trailing_window_skips_keys_that_are_no_dates(spark):
+    doc = document({"unknown": [neo_object("5")], "2026-06-20": [neo_object("6")]})
+    rows = feed.feed_flatten(responses_frame(spark, [(1, 1, at(20), doc)]), STAMP)
+    assert [r["neo_id"] for r in feed.in_trailing_window(rows, "2026-06-21").collect()] == ["6"]

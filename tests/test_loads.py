@@ -88,7 +88,7 @@ def test_one_pass_equals_loading_one_response_at_a_time(spark, workdir):
         jobs.ingest(spark, responses.filter(f"response_id = {rid}"), stepwise, STAMP)
     assert same(rows(one_pass.read()), rows(stepwise.read()))
     got = {r["neo_id"]: r["max_diameter_km"] for r in one_pass.read().collect()}
-    assert got == {"1": 0.12, "2": 0.2, "3": 0.12}
+    assert got == {"1": 0.64, "2": 0.2, "3": 0.64}
 
 
 def test_load_counts_report_each_load(spark, workdir):

@@ -39,17 +39,11 @@ def test_run_filter_reaches_the_scan(spark, data_dir):
     assert "PushedFilters: [IsNotNull(run_id), EqualTo(run_id," in plan_text(df)
 
 
-def _parse_input_exchanges(decoded) -> int:
-    return plan_text(decoded.select("response_id", "loadable")).count("hashpartitioning(response_id")
-
-
-def test_payloads_move_only_when_the_scan_is_narrow(spark):
+@pytest.mark.parametrize("partitions", [1, 64])
+def test_payloads_are_parsed_where_they_are_read(spark, partitions):
     from perigee.sources import feed
     from helpers import document, responses_frame, at
 
-    cores = spark.sparkContext.defaultParallelism
-    items = [(i, 1, at(20), document({"2026-06-20": []})) for i in range(2 * cores)]
-    narrow = responses_frame(spark, items).coalesce(1)
-    wide = responses_frame(spark, items).repartition(cores)
-    assert _parse_input_exchanges(feed.decode_responses(narrow)) == 1
-    assert _parse_input_exchanges(feed.decode_responses(wide)) == 0
+    responses = responses_frame(spark, [(i, 1, at(20), document({"2026-06-20": []})) for i in range(64)])
+    plan = plan_text(feed.decode_responses(responses.coalesce(partitions)).select("response_id", "loadable"))
+    assert "Exchange" not in plan
