@@ -33,21 +33,41 @@ def _name(hashes: np.ndarray) -> int | None:
     return int.from_bytes(hashlib.blake2b(hashes.tobytes(), digest_size=8).digest(), "big", signed=True) if len(hashes) else None
 
 
-def _parity(hashes: np.ndarray) -> np.ndarray:
-    """For each of 512 hash buckets, whether it holds an odd number of shingles.
+def _parity(hashes: np.ndarray, words: int = PARITY_WORDS) -> np.ndarray:
+    """For each of 64 * `words` hash buckets, whether it holds an odd number of shingles.
 
     Two sets differ in at least as many shingles as there are bits that differ.
     """
-    odd = np.bincount((hashes & np.uint64(64 * PARITY_WORDS - 1)).astype(np.int64), minlength=64 * PARITY_WORDS) & 1
+    odd = np.bincount((hashes & np.uint64(64 * words - 1)).astype(np.int64), minlength=64 * words) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def _fine_parity(hashes: np.ndarray) -> np.ndarray:
+    """Parities of one to two buckets for each shingle, so that those of long texts tell as much."""
+    return _parity(hashes, 1 << max((len(hashes) - 1) // 64, 0).bit_length())
+
+
 def _differ_little(a: str, b: str, percent: int) -> Column:
     """Whether the parities of two sets leave room for the overlap."""
     bits = sum(F.bit_count(F.get(f"{a}.parity", i).bitwiseXOR(F.get(f"{b}.parity", i))) for i in range(PARITY_WORDS))
     return (100 + percent) * bits <= (100 - percent) * (F.col(f"{a}.size") + F.col(f"{b}.size"))
 
 
+def _differ_little_finely(a: str, b: str, percent: int) -> Column:
+    """The same by fine parities.  The longer one is folded to the length of the other."""
+    x, y = F.col(f"{a}.fine"), F.col(f"{b}.fine")
+    short = F.least(F.size(x), F.size(y))
+
+    def word(i: Column) -> Column:
+        folded = [F.coalesce(F.get(side, i + short), F.lit(0).cast("long")) for side in (x, y)]
+        return F.get(x, i).bitwiseXOR(F.get(y, i)).bitwiseXOR(folded[0]).bitwiseXOR(folded[1])
+
+    bits = F.aggregate(F.sequence(F.lit(0), short - 1), F.lit(0), lambda total, i: total + F.bit_count(word(i)))
+    little = (100 + percent) * bits <= (100 - percent) * (F.col(f"{a}.size") + F.col(f"{b}.size"))
+    # Sets of very unequal size would need more folds; they are left to the exact comparison.
+    return little | (F.greatest(F.size(x), F.size(y)) > 2 * short)
+
+
 def _frequencies(docs: DataFrame, words: int) -> np.ndarray:
     """How many shingles of the corpus fall into each of 2 ** SKETCH_BITS hash buckets."""
     rows = 64
@@ -102,8 +122,8 @@ def _may_link(a: str, b: str, percent: int) -> Column:
 
 def _verified(pairs: DataFrame, docs: DataFrame, names: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs `a`-`b` of set names whose shingles overlap enough."""
-    sets = names.where("name is not null").groupBy("name").agg(F.struct(F.first("n_shingles").alias("size"), F.first("parity").alias("parity")).alias("set"))
-    pairs = stored(pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").where(_differ_little("x", "y", percent)).select("a", "b"))
+    sets = names.where("name is not null").groupBy("name").agg(F.struct(F.first("n_shingles").alias("size"), F.first("fine").alias("fine")).alias("set"))
+    pairs = stored(pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").where(_differ_little_finely("x", "y", percent)).select("a", "b"))
     wanted = pairs.select(F.col("a").alias("name")).union(pairs.select("b")).distinct()
     ids = stored(names.join(wanted, "name", "left_semi").groupBy("name").agg(F.min("text_hash").alias("_hash")).select("_hash"))
     if ids.count() <= BROADCAST_ROWS:
@@ -125,8 +145,8 @@ def _verified(pairs: DataFrame, docs: DataFrame, names: DataFrame, words: int, p
             yield batch.loc[keep, ["a", "b"]]
 
     texts = docs.select("text").join(ids, F.xxhash64("text") == F.col("_hash"), "left_semi")
-    # One text stands for all its copies.
-    known = stored(texts.mapInPandas(listed, "name long, hashes binary").groupBy("name").agg(F.first("hashes").alias("hashes")))
+    # One text stands for all its copies.  Both joins read the same shuffle.
+    known = texts.mapInPandas(listed, "name long, hashes binary").groupBy("name").agg(F.first("hashes").alias("hashes"))
     return stored(
         pairs.join(known.toDF("a", "x"), "a").join(known.toDF("b", "y"), "b").mapInPandas(overlap, "a long, b long")
     )
@@ -145,12 +165,13 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
             yield pd.DataFrame({
                 "doc_id": batch["doc_id"], "text_hash": batch["text_hash"], "n_shingles": [len(x) for x in found],
                 "name": pd.array([_name(x) for x in found], dtype="Int64"), "parity": [_parity(x) for x in found],
+                "fine": [_fine_parity(x) for x in found],
             })
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     names = stored(
         docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-        .mapInPandas(name, f"doc_id {id_type}, text_hash long, n_shingles long, name long, parity array<long>")
+        .mapInPandas(name, f"doc_id {id_type}, text_hash long, n_shingles long, name long, parity array<long>, fine array<long>")
     )
     entries = stored(_short_lists(docs, words, percent))
     lists = entries.groupBy("shingle").agg(F.min("name").alias("low"), F.max("name").alias("high")).where("low < high").select("shingle")
