@@ -36,7 +36,7 @@ def _template(words: Column) -> Column:
         return (
             F.when(head.between("0", "9"), "#")
             .when(follows_number & plain.isin(UNITS), "%")
-            .when(in_sentence & (head != F.lower(head)), "@")
+            .when((head != F.lower(head)) & in_sentence, "@")
             .otherwise(plain)
         )
 
