@@ -42,21 +42,21 @@ class DataValidationError(ValueError):
         self.failures = list(failures)
 
 
-def violation_counts(facts: DataFrame) -> DataFrame:
-    """One row with the violation count of each check.
+def violation_counts(facts: DataFrame, *by: str) -> DataFrame:
+    """One row with the violation count of each check, or one for each value of the columns ``by``.
 
     Duplicate keys count key values on more than one row (NULL is one value,
     three copies count once).  NULL measures count in neither distance nor
     diameter check.  The row and hazardous counts the transform job logs
     ride along in the same aggregate, so one scan serves both.
     """
-    per_key = facts.groupBy("neo_id").agg(
+    per_key = facts.groupBy(*by, "neo_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("is_potentially_hazardous")).alias("hazardous"),
         F.count_if(F.col("miss_distance_km") < 0).alias("negative"),
         F.count_if(F.col("avg_diameter_km") <= 0).alias("nonpositive"),
     )
-    return per_key.agg(
+    return per_key.groupBy(*by).agg(
         F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("total_objects"),
         F.coalesce(F.sum("hazardous"), F.lit(0)).cast("bigint").alias("hazardous_objects"),
         F.coalesce(F.sum(F.when(F.col("neo_id").isNull(), F.col("rows"))), F.lit(0)).cast("bigint").alias("null_keys"),

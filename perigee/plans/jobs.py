@@ -12,11 +12,15 @@ counts, the four check totals).  Paths and the load stamp are arguments; a
   a failed check raises after both tables are published.
 * ``gated_publish``: the checks first; the tables are written only if all pass.
 * ``full_run``: one run's responses through ``ingest``, then ``transform``.
+* ``date_range_run``: from optional dates to finished tables, fetch included.
+* ``repair``: one sound row per object, everything else in quarantine.
 """
 
 from __future__ import annotations
 
 import logging
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -24,10 +28,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perigee.operators import facts as fx
-from perigee.operators import loads
+from perigee.operators import history, loads
 from perigee.operators import quality as qc
-from perigee.schemas import RAW_NAMES
-from perigee.sources import feed
+from perigee.schemas import FEED_RUNS_DDL, RAW_NAMES
+from perigee.sources import feed, live_feed, windows
 from perigee.sources.raw_table import RawTable
 
 log = logging.getLogger("perigee")
@@ -59,6 +63,14 @@ class Workspace:
     def failed_loads(self) -> str:
         return f"{self.root}/failed_loads"
 
+    @property
+    def repaired(self) -> str:
+        return f"{self.root}/raw_neo_repaired"
+
+    @property
+    def quarantine(self) -> str:
+        return f"{self.root}/quarantine"
+
     @property
     def quality(self) -> str:
         return f"{self.root}/quality_report"
@@ -208,3 +220,45 @@ def full_run(
         raise NothingToLoad(f"run {run_id} has no loadable response")
     ingest(spark, mine, raw, stamp, ws)
     return transform(spark, raw.read(), ws, raise_on_failure)
+
+
+def date_range_run(
+    spark: SparkSession,
+    fetch: Callable[[DataFrame], DataFrame],
+    raw: RawTable,
+    ws: Workspace,
+    stamp: datetime,
+    as_of: datetime,
+    start_date: str | None = None,
+    end_date: str | None = None,
+    raise_on_failure: bool = True,
+) -> TransformResult:
+    """Fetch a date range, load it and rebuild the derived tables.
+
+    ``fetch`` answers request windows with responses, for example
+    ``live_feed.fetch_windows``.  An invalid range, or a window without a loadable
+    answer, fails the job before any table changes.
+    """
+    run = spark.createDataFrame([(0, as_of, start_date, end_date, "manual")], FEED_RUNS_DDL)
+    wanted = windows.request_windows(run)
+    if wanted.isEmpty():
+        raise ValueError(f"invalid date range: {start_date} to {end_date}")
+    answers = live_feed.land(fetch(wanted), f"{ws.root}/landing/{uuid.uuid4().hex}")
+    # The windows of one range do not overlap, so the end names the window.
+    missing = wanted.join(feed.loads_of(feed.decode_responses(answers)), "window_end", "left_anti")
+    first = missing.orderBy("window_start").first()
+    if first is not None:
+        raise NothingToLoad(f"no loadable response for {first['window_start']} to {first['window_end']}")
+    # Answers load in the order of their windows, whichever came first.
+    ordered = answers.withColumn("fetched_at", F.col("window_start").cast("timestamp_ntz"))
+    ingest(spark, ordered, raw, stamp, ws)
+    return transform(spark, raw.read(), ws, raise_on_failure)
+
+
+def repair(spark: SparkSession, raw_rows: DataFrame, ws: Workspace) -> DataFrame:
+    """Write a raw table that passes every check, and the rows left out with their reasons."""
+    history.sound_rows(raw_rows).write.mode("overwrite").parquet(ws.repaired)
+    kept = spark.read.parquet(ws.repaired)
+    history.quarantined_rows(raw_rows, kept).write.mode("overwrite").parquet(ws.quarantine)
+    qc.enforce(qc.report_rows(qc.violation_counts(fx.fact_table(kept)).first()))
+    return kept

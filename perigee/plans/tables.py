@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perigee.operators import facts as fx
-from perigee.operators import loads
+from perigee.operators import history, loads
 from perigee.operators import quality as qc
 from perigee.plans import jobs
 from perigee.schemas import FEED_RESPONSES_DDL, FEED_RUNS_DDL, FLAT_NAMES, RAW_NAMES, raw_schema
@@ -90,6 +90,7 @@ def raw_over(spark: SparkSession, folder: str, root: str) -> RawTable:
 
 def decoded(spark: SparkSession, folder: str) -> DataFrame:
     """The folder's responses decoded once and checkpointed, for jobs that read them twice."""
+    checkpoint_base(spark)
     return feed.decoded_batch(read_responses(spark, folder))
 
 
@@ -217,21 +218,21 @@ def batch_preview(
 
 
 def first_load_wins(spark: SparkSession, folder: str, stamp: datetime = DEFAULT_STAMP) -> DataFrame:
-    flat = feed.flatten_loadable(feed.decoded_batch(read_responses(spark, folder)), stamp)
+    flat = feed.flatten_loadable(decoded(spark, folder), stamp)
     return loads.first_load_wins(flat).select(*FLAT_NAMES)
 
 
 def revised_objects(spark: SparkSession, folder: str) -> DataFrame:
     """Objects whose later responses revised the measures of their first load (dropped on load)."""
-    flat = feed.flatten_loadable(feed.decoded_batch(read_responses(spark, folder)), DEFAULT_STAMP)
+    flat = feed.flatten_loadable(decoded(spark, folder), DEFAULT_STAMP)
     return loads.revised_objects(flat)
 
 
 def _all_loads(spark: SparkSession, folder: str, stamp: datetime):
-    decoded = feed.decoded_batch(read_responses(spark, folder))
-    flat = feed.flatten_loadable(decoded, stamp)
+    batch = decoded(spark, folder)
+    flat = feed.flatten_loadable(batch, stamp)
     appended = loads.appended_rows(flat, read_raw(spark, folder))
-    return decoded, flat, appended, feed.loads_of(decoded)
+    return batch, flat, appended, feed.loads_of(batch)
 
 
 def load_counts(spark: SparkSession, folder: str, stamp: datetime = DEFAULT_STAMP) -> DataFrame:
@@ -274,9 +275,85 @@ def known_objects(
     return loads.known_rows(batch, read_raw(spark, folder)).select(*FLAT_NAMES)
 
 
+def object_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Version history of every object over all saved responses."""
+    return history.object_versions(read_responses(spark, folder))
+
+
+def validation_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Object totals and check violations of the stored table after every load."""
+    return history.validation_history(decoded(spark, folder), read_raw(spark, folder))
+
+
+def approach_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """Approaches, objects and the closest approach of every month in the stored table."""
+    return history.approach_calendar(read_raw(spark, folder))
+
+
 # ---------------------------------------------------------------- jobs that write
 
 
+def approach_facts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Every listed approach once, with its newest measures; unusable ones are written with their reason."""
+    root = root or work_folder(spark, "approaches")
+    approaches = history.listed_approaches(read_responses(spark, folder))
+    history.unusable_approaches(approaches).write.mode("overwrite").parquet(f"{root}/unusable_approaches")
+    return history.approach_facts(approaches)
+
+
+def feed_coverage(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """How often each date was requested and loaded; windows over the missing dates are written beside it."""
+    root = root or work_folder(spark, "coverage")
+    requested = windows.request_windows(read_runs(spark, folder))
+    history.feed_coverage(requested, read_responses(spark, folder)).write.mode("overwrite").parquet(f"{root}/feed_coverage")
+    coverage = spark.read.parquet(f"{root}/feed_coverage")
+    windows.windows_over(coverage.where("responses = 0")).write.mode("overwrite").parquet(f"{root}/missing_windows")
+    return coverage
+
+
+def store_repair(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The stored raw table with one sound row per object; all other rows go to quarantine."""
+    return jobs.repair(spark, read_raw(spark, folder), jobs.Workspace(root or work_folder(spark, "repair")))
+
+
+def saved_answers(responses: DataFrame, wanted: DataFrame) -> DataFrame:
+    """For each request window, the newest loadable saved response with exactly its bounds."""
+    mine = responses.join(wanted.select("window_start", "window_end"), ["window_start", "window_end"], "left_semi")
+    newest = feed.loads_of(feed.decode_responses(mine)).groupBy("window_end").agg(
+        F.max_by("response_id", F.struct("fetched_at", "response_id")).alias("response_id")
+    )
+    return mine.join(newest, "response_id", "left_semi").select(*responses.columns)
+
+
+def date_range_run(
+    spark: SparkSession,
+    folder: str,
+    start_date: str | None = None,
+    end_date: str | None = None,
+    as_of: datetime | None = None,
+    stamp: datetime = DEFAULT_STAMP,
+    root: str | None = None,
+    raise_on_failure: bool = False,
+) -> DataFrame:
+    """From optional dates to finished tables, answered from the saved responses; returns the facts.
+
+    Without ``as_of``, the job runs as on the last day of the newest loaded window of
+    full length.
+    """
+    responses = read_responses(spark, folder)
+    if as_of is None:
+        full = responses.where(F.datediff("window_end", "window_start") == windows.WINDOW_DATES - 1)
+        last = _latest_load(feed.decode_responses(full), "window_end")
+        as_of = datetime(last.year, last.month, last.day)
+    root = root or work_folder(spark, "range")
+    ws = jobs.Workspace(root)
+    jobs.date_range_run(
+        spark, lambda wanted: saved_answers(responses, wanted), raw_over(spark, folder, root), ws, stamp, as_of,
+        start_date, end_date, raise_on_failure,
+    )
+    return spark.read.parquet(ws.facts)
+
+
 def ingest_job(
     spark: SparkSession, folder: str, stamp: datetime = DEFAULT_STAMP, root: str | None = None
 ) -> DataFrame:

@@ -77,7 +77,7 @@ def _present(v: Column, path: str) -> Column:
     return F.variant_get(v, path, "variant").isNotNull()
 
 
-def _is_object(v: Column) -> Column:
+def is_object(v: Column) -> Column:
     """True when ``v`` is a JSON object (not null, not a scalar or array)."""
     return F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
 
@@ -90,8 +90,8 @@ def _object_complete(o: Column) -> Column:
     km = F.variant_get(o, "$.estimated_diameter.kilometers", "variant")
     cond = (
         cond
-        & _is_object(F.variant_get(o, "$.estimated_diameter", "variant"))
-        & _is_object(km)
+        & is_object(F.variant_get(o, "$.estimated_diameter", "variant"))
+        & is_object(km)
         & _present(km, "$.estimated_diameter_min")
         & _present(km, "$.estimated_diameter_max")
     )
@@ -102,16 +102,15 @@ def _first_approach(o: Column) -> Column:
     return F.variant_get(o, "$.close_approach_data[0]", "variant")
 
 
-def _numbers_readable(o: Column) -> Column:
-    """The first approach's velocity and distance, where present, are objects holding numbers or decimal text."""
-    approach = _first_approach(o)
+def numbers_readable(approach: Column) -> Column:
+    """An approach's velocity and distance, where present, are objects holding numbers or decimal text."""
     cond = F.lit(True)
     for parent, leaf in APPROACH_MEASURES:
         p = F.variant_get(approach, f"$.{parent}", "variant")
         value = F.variant_get(p, f"$.{leaf}", "variant")
         text = F.try_variant_get(value, "$", "string")
         leaf_ok = value.isNull() | F.coalesce(text.rlike(DECIMAL_TEXT), F.lit(False))
-        cond = cond & (p.isNull() | (_is_object(p) & leaf_ok))
+        cond = cond & (p.isNull() | (is_object(p) & leaf_ok))
     return F.coalesce(cond, F.lit(False))
 
 
@@ -138,7 +137,7 @@ def decode_responses(responses: DataFrame) -> DataFrame:
         | F.exists(day_lists, lambda a: a.isNull())
         | F.exists(objects, lambda o: ~_object_complete(o))
     )
-    bad = F.exists(objects, lambda o: ~_numbers_readable(o))
+    bad = F.exists(objects, lambda o: ~numbers_readable(_first_approach(o)))
     reason = (
         F.when(F.col("status_code").isNull() | (F.col("status_code") != OK_STATUS), F.lit(HTTP_STATUS))
         .when(F.col("doc").isNull(), F.lit(MALFORMED_JSON))
@@ -190,18 +189,19 @@ def feed_scan(responses: DataFrame) -> DataFrame:
     return decode_responses(responses).select(*SCAN_NAMES)
 
 
-def listed_objects(decoded: DataFrame) -> DataFrame:
+def listed_objects(decoded: DataFrame, *also: str) -> DataFrame:
     """One row per object entry of each date key of each loadable response.
 
     Keeps ``response_id``, ``run_id``, ``fetched_at``, the date key as
     ``feed_date``, the entry's position in its date list as ``entry_pos`` and
-    the object itself as ``obj``.  An empty day gives no rows; an object listed
-    twice gives two.
+    the object itself as ``obj``, and the columns ``also``.  An empty day gives
+    no rows; an object listed twice gives two.
     """
     days = decoded.select(
         "response_id",
         "run_id",
         "fetched_at",
+        *also,
         F.explode(F.when(F.col("loadable"), F.col("days"))).alias("feed_date", "objects"),
     )
     return days.select(
@@ -209,12 +209,20 @@ def listed_objects(decoded: DataFrame) -> DataFrame:
         "run_id",
         "fetched_at",
         "feed_date",
+        *also,
         F.posexplode(F.col("objects")).alias("entry_pos", "obj"),
     )
 
 
-def object_columns(objects: DataFrame, stamp: datetime) -> DataFrame:
-    """Raw columns of each listed object, keeping the provenance columns.
+def placed_objects(responses: DataFrame) -> DataFrame:
+    """The listed objects with ``place``, which sorts those of one response as its text lists them."""
+    decoded = decode_responses(responses).withColumn("day_order", _day_order())
+    place = F.struct(F.array_position("day_order", F.col("feed_date")).alias("day"), F.col("entry_pos").alias("entry"))
+    return listed_objects(decoded, "day_order").withColumn("place", place).drop("day_order")
+
+
+def object_columns(objects: DataFrame, stamp: datetime, *also: str) -> DataFrame:
+    """Raw columns of each listed object, keeping the provenance columns and those in ``also``.
 
     Each object and its first approach are cast to their declared schemas.  The approach is
     element 0 of ``close_approach_data``; later approaches are ignored, and a
@@ -246,6 +254,7 @@ def object_columns(objects: DataFrame, stamp: datetime) -> DataFrame:
         F.coalesce(approach["miss_distance"]["kilometers"].cast("double"), F.lit(0.0)).alias("miss_distance_km"),
         approach["orbiting_body"].alias("orbiting_body"),
         F.lit(format_stamp(stamp)).alias("ingested_at"),
+        *also,
     )
 
 
@@ -266,16 +275,20 @@ def in_trailing_window(flat: DataFrame, as_of) -> DataFrame:
     return flat.filter(day.between(F.date_sub(end, 7), end))
 
 
-def document_order(responses: DataFrame) -> DataFrame:
-    """Date keys of each response in the order the payload text lists them.
+def _day_order() -> Column:
+    """Date keys of a response in the order the payload text lists them.
 
     VARIANT objects keep their keys sorted, so the order is read from the text
     with a map-typed JSON decode, which keeps insertion order.
     """
-    keys = F.map_keys(
+    return F.map_keys(
         F.from_json(F.col("payload"), "near_earth_objects map<string,string>").getField("near_earth_objects")
     )
-    return responses.select("response_id", keys.alias("day_order"))
+
+
+def document_order(responses: DataFrame) -> DataFrame:
+    """``response_id`` and its date keys in text order, as ``day_order``."""
+    return responses.select("response_id", _day_order().alias("day_order"))
 
 
 def batch_preview(responses: DataFrame, response_id: int, stamp: datetime, rows: int = 10) -> DataFrame:

@@ -14,7 +14,7 @@ single narrow stage over the runs table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Dates per request window, both bounds included.
@@ -68,6 +68,21 @@ def request_windows(runs: DataFrame) -> DataFrame:
     )
 
 
+def windows_over(dates: DataFrame) -> DataFrame:
+    """Request windows that cover exactly the distinct ``feed_date`` values: window_start, window_end.
+
+    The unpartitioned window sees one narrow row per calendar date.
+    """
+    island = F.date_sub("feed_date", F.row_number().over(Window.orderBy("feed_date")))
+    islands = dates.select("feed_date", island.alias("island")).groupBy("island").agg(
+        F.min("feed_date").alias("first"), F.max("feed_date").alias("last")
+    )
+    starts = F.sequence("first", "last", F.expr(f"interval {WINDOW_DATES} days"))
+    return islands.select("last", F.explode(starts).alias("window_start")).select(
+        "window_start", F.least(F.date_add("window_start", WINDOW_DATES - 1), F.col("last")).alias("window_end")
+    )
+
+
 # Reference SQL (DuckDB dialect) over a view named ``feed_runs``: the request
 # windows of every valid run.
 REQUEST_WINDOWS_SQL = """
