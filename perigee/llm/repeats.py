@@ -61,7 +61,8 @@ def _repeated_starts(docs: DataFrame, length: int) -> DataFrame:
             yield pd.concat(found)
 
     samples = docs.select("key", "text").mapInPandas(sample, "seed long, context long, key long, first int, last int")
-    common = samples.groupBy("seed").count().where("count > 1").select("seed")
+    # Stored, so that the join below reads plain shuffles, of which Spark splits the skewed parts.
+    common = stored(samples.groupBy("seed").count().where("count > 1").select("seed"))
     shared = stored(samples.join(common, "seed"))
     place = F.struct("key", "first", "last")
     contexts = stored(shared.groupBy("seed", "context").agg(F.count("*").alias("n"), F.min(place).alias("place")))
