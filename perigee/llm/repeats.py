@@ -21,6 +21,9 @@ from perigee.llm.common import stored, table
 from perigee.llm.hashing import running_sums, stretch_hashes, text_bytes
 
 LENGTH = 200
+# A run of starts is cut into this many pieces, each with a mark of so many bits.
+PIECES = 3
+MARK_BITS = 21
 BROADCAST_ROWS = 2_000_000
 
 
@@ -28,11 +31,23 @@ def _bytes(text: str | None) -> np.ndarray:
     return np.frombuffer(text_bytes(text), dtype=np.uint8)
 
 
-def _samples(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Runs of starts whose stretches sample the same suffix: seed hash, context hash, first start, last start."""
+def _seed_and_piece(length: int) -> tuple[int, int]:
+    """Bytes in a seed, and starts in a piece of a run."""
     seed = max(length // 3, 1)
+    return seed, -(-(length - seed + 1) // PIECES)
+
+
+def _samples(data: np.ndarray, length: int) -> dict[str, np.ndarray]:
+    """Runs of starts whose stretches sample the same suffix.
+
+    Each has the hashes of its seed and its context, its first and last start, the
+    place of its seed, and the marks of its pieces: short hashes of the bytes that all
+    stretches of a piece share.  Pieces are cut by the distance to the seed, so equal
+    stretches lie in pieces with equal marks.
+    """
+    seed, piece = _seed_and_piece(length)
     if len(data) < length:
-        return (np.zeros(0, dtype=np.int64),) * 4
+        return {name: np.zeros(0, dtype=np.int64) for name in ("seed", "context", "first", "last", "seed_at", "marks")}
     sums = running_sums(data)
     at = np.arange(len(data) - seed + 1)
     seeds = stretch_hashes(sums, at, at + seed)
@@ -47,7 +62,38 @@ def _samples(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     chosen = (lowest & np.uint64(0xFFFFFFFF)).astype(np.int64)
     first = np.flatnonzero(np.diff(chosen, prepend=-1))
     last = np.append(first[1:], len(chosen)) - 1
-    return seeds[chosen[first]].view(np.int64), stretch_hashes(sums, first, last + length).view(np.int64), first, last
+    seed_at, marks = chosen[first], np.zeros(len(first), dtype=np.uint64)
+    for i in range(PIECES):
+        # Only pieces without any start reach over the ends of the text.
+        start = np.maximum(seed_at - i * piece, 0)
+        end = np.clip(seed_at - (i + 1) * piece + 1 + length, start, len(data))
+        marks |= (stretch_hashes(sums, start, end) >> np.uint64(64 - MARK_BITS)) << np.uint64(i * MARK_BITS)
+    return {
+        "seed": seeds[seed_at].view(np.int64), "context": stretch_hashes(sums, first, last + length).view(np.int64),
+        "first": first, "last": last, "seed_at": seed_at, "marks": marks.view(np.int64),
+    }
+
+
+def _open_pieces(contexts: DataFrame, length: int) -> DataFrame:
+    """Pieces that may hold stretches found in another context of their seed: key, first, last, known.
+
+    `contexts` has one place for each context, and how often it occurs.  Those that
+    occur more than once are known to be repeats.
+    """
+    _, piece = _seed_and_piece(length)
+    mixed = contexts.groupBy("seed").agg(F.count("*").alias("contexts"), F.min("n").alias("fewest")).where("contexts > 1 and fewest = 1").select("seed")
+    near = F.col("place.seed_at") - F.col("piece") * piece
+    pieces = stored(
+        contexts.join(mixed, "seed", "left_semi")
+        .select("seed", "place", (F.col("n") > 1).alias("known"), F.explode(F.sequence(F.lit(0), F.lit(PIECES - 1))).alias("piece"))
+        .select(
+            "seed", "piece", "known", "place.key", F.greatest("place.first", near - piece + 1).alias("first"), F.least("place.last", near).alias("last"),
+            F.expr(f"shiftright(place.marks, piece * {MARK_BITS}) & {2**MARK_BITS - 1}").alias("mark"),
+        ).where("first <= last")
+    )
+    marks = ["seed", "piece", "mark"]
+    alike = pieces.groupBy(marks).agg(F.count("*").alias("n"), F.min("known").alias("known")).where("n > 1 and not known").select(marks)
+    return pieces.join(alike, marks, "left_semi").select("key", "first", "last", "known")
 
 
 def _repeated_starts(docs: DataFrame, length: int) -> DataFrame:
@@ -56,20 +102,18 @@ def _repeated_starts(docs: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             found = []
             for key, text in zip(batch["key"], batch["text"]):
-                seed, context, first, last = _samples(_bytes(text), length)
-                found.append(pd.DataFrame({"seed": seed, "context": context, "key": key, "first": first, "last": last}))
+                found.append(pd.DataFrame({"key": key} | _samples(_bytes(text), length)))
             yield pd.concat(found)
 
-    samples = docs.select("key", "text").mapInPandas(sample, "seed long, context long, key long, first int, last int")
+    samples = docs.select("key", "text").mapInPandas(sample, "key long, seed long, context long, first int, last int, seed_at int, marks long")
     # Stored, so that the join below reads plain shuffles, of which Spark splits the skewed parts.
     common = stored(samples.groupBy("seed").count().where("count > 1").select("seed"))
     shared = stored(samples.join(common, "seed"))
-    place = F.struct("key", "first", "last")
+    place = F.struct("key", "first", "last", "seed_at", "marks")
     contexts = stored(shared.groupBy("seed", "context").agg(F.count("*").alias("n"), F.min(place).alias("place")))
     whole = shared.join(contexts.where("n > 1").select("seed", "context"), ["seed", "context"], "left_semi").select("key", "first", "last")
     # Where a seed stands in several contexts, one of each kind is looked at stretch by stretch.
-    mixed = contexts.groupBy("seed").count().where("count > 1").select("seed")
-    open_ranges = contexts.join(mixed, "seed", "left_semi").select("place.*", (F.col("n") > 1).alias("known"))
+    open_ranges = _open_pieces(contexts, length)
 
     def stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
