@@ -152,13 +152,8 @@ def _verified(pairs: DataFrame, docs: DataFrame, names: DataFrame, words: int, p
     )
 
 
-def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """One row per document: doc_id, n_shingles, component_id.
-
-    Two documents link when `percent` of the union of their `words`-word shingles is
-    common to both; component_id is the smallest doc_id reachable by links.  Texts
-    that are null or have no words link with nothing.  Repeated rows each count.
-    """
+def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """What `similar_groups` returns, with text_hash and grp, a number for each group of linked texts."""
     def name(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [shingles(text, words) for text in batch["text"]]
@@ -205,20 +200,45 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     linked = stored(linked)
     ids = linked.groupBy("grp").agg(F.min("low").alias("component_id"))
     return (
-        names.join(linked.join(ids, "grp").select("name", "component_id"), "name", "left")
-        .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        names.join(linked.join(ids, "grp").select("name", "grp", "component_id"), "name", "left")
+        .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "text_hash", F.coalesce("grp", "name").alias("grp"))
     )
 
 
+def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
+    """One row per document: doc_id, n_shingles, component_id.
+
+    Two documents link when `percent` of the union of their `words`-word shingles is
+    common to both; component_id is the smallest doc_id reachable by links.  Texts
+    that are null or have no words link with nothing.  Repeated rows each count.
+    """
+    return _grouped(docs, words, percent).select("doc_id", "n_shingles", "component_id")
+
+
 def one_of_each(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """The documents with the smallest doc_id of their group, in their own columns.
+    """One document of each group, that with the smallest doc_id, in its own columns.
 
-    Of rows that share that doc_id, each distinct text stays once, and one row of each.
-    Null texts and those without words stay.
+    Where several rows of a group share that doc_id, repeated ones included, a single
+    row stays.  Null texts and those without words all stay.
     """
-    others = stored(similar_groups(docs, words, percent).where("component_id <> doc_id").select("doc_id").distinct())
-    few = others.count() <= BROADCAST_ROWS
-    return docs.join(F.broadcast(others) if few else others, "doc_id", "left_anti").select(docs.columns)
+    rows = stored(_grouped(docs, words, percent).where("grp is not null"))
+    first = F.col("component_id").eqNullSafe(F.col("doc_id"))
+    others = rows.where(~first).select("doc_id", "text_hash").distinct()
+    # Rows of one group under one doc_id: of these, the text with the smallest hash stays, once.
+    shared = stored(
+        rows.where(first).groupBy("doc_id", "grp", "text_hash").count()
+        .groupBy("doc_id", "grp").agg(F.sum("count").alias("rows"), F.min("text_hash").alias("kept")).where("rows > 1")
+    )
+    repeated = rows.where(first).join(shared, rows.doc_id.eqNullSafe(shared.doc_id) & (rows.grp == shared.grp), "left_semi").select("doc_id", "text_hash")
+    gone = stored(others.union(repeated.distinct()).toDF("_id", "_hash"))
+    again = shared.select(F.col("doc_id").alias("_id"), F.col("kept").alias("_hash"))
+    if gone.count() <= BROADCAST_ROWS:
+        gone, again = F.broadcast(gone), F.broadcast(again)
+
+    def among(listed: DataFrame) -> Column:
+        return docs["doc_id"].eqNullSafe(listed["_id"]) & (F.xxhash64(docs["text"]) == listed["_hash"])
+
+    return docs.join(gone, among(gone), "left_anti").union(docs.join(again, among(again), "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -63,6 +63,15 @@ def test_similar_groups_equal_pairwise_comparison(docs, texts):
     assert {r.doc_id for r in kept.collect()} == {i for i in group if group[i] == i}
 
 
+def test_one_row_of_each_group_stays(spark):
+    text = " ".join(words(7, 60))
+    rows = [(5, text), (5, text), (5, text + " more"), (5, "another text under the same number"), (9, text), (None, text), (6, None), (6, None), (7, "")]
+    kept = one_of_each(spark.createDataFrame(rows, "doc_id long, text string").withColumn("_id", F.lit("clash"))).collect()
+    near = [r for r in kept if (r.text or "").startswith(text)]
+    assert [r.doc_id for r in near] == [5]
+    assert sorted(map(str, (r.text for r in kept if r not in near))) == ["", "None", "None", "another text under the same number"]
+
+
 def test_repeats_equal_bytewise_search(docs, texts):
     rows = [*texts.items(), (0, texts[0])]
     data = [(i, (t or "").encode()) for i, t in rows]
