@@ -5,7 +5,9 @@ A run is a stretch of consecutive lines, blank ones skipped, that reaches
 of 2 * n lines is made of the names of its two halves, so equal names mark an
 interval of the corpus's suffix array whose common prefix is at least that long.
 Every run of such an interval but the first in (doc_id, line) order is deleted.
-Longer repeats are unions of these shortest runs, so they go whole.
+For each line, the shortest long-enough run that starts there and the one that ends
+there are compared.  Any line of a longer repeat lies in one of these that stays
+within the repeat, so longer repeats go whole.
 """
 
 from __future__ import annotations
@@ -22,14 +24,14 @@ def _words(line: Column) -> Column:
     return F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
 
 
-def _lines_needed(min_words: int) -> Column:
-    """For each line, how many lines from there reach `min_words`; null where the text ends before."""
+def _lines_needed(counts: Column, min_words: int) -> Column:
+    """For each line's word count, how many lines from there reach `min_words`; null where the text ends before."""
     def add(a: Column, words: Column) -> Column:
         return F.when(a.words >= min_words, a).otherwise(F.struct((a.words + words).alias("words"), (a.lines + 1).alias("lines")))
 
     start = F.struct(F.lit(0).alias("words"), F.lit(0).alias("lines"))
-    return F.transform("words", lambda words, i: F.when(words >= min_words, 1).otherwise(
-        F.aggregate(F.slice("words", i + 1, min_words), start, add, lambda a: F.when(a.words >= min_words, a.lines))))
+    return F.transform(counts, lambda words, i: F.when(words >= min_words, 1).otherwise(
+        F.aggregate(F.slice(counts, i + 1, min_words), start, add, lambda a: F.when(a.words >= min_words, a.lines))))
 
 
 def _doubled(names: str, lines: int) -> Column:
@@ -38,28 +40,37 @@ def _doubled(names: str, lines: int) -> Column:
 
 
 def line_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """The shortest long-enough run from each line: doc_id, version, first, last (line numbers), name."""
+    """The shortest long-enough runs from and up to each line: doc_id, version, first, last (line numbers), name."""
     numbered = F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.alias("at"), F.trim(line).alias("line")))
     runs = (
         docs.select("doc_id", F.xxhash64("text").alias("version"), F.filter(numbered, lambda x: x.line != "").alias("lines"))
         .select("doc_id", "version", F.col("lines.at").alias("at"),
                 F.transform("lines", lambda x: _words(x.line)).alias("words"),
                 F.transform("lines", lambda x: F.xxhash64(x.line)).alias("name0"))
-        .withColumn("need", _lines_needed(min_words))
+        .withColumn("backwards", F.reverse("words"))
+        .withColumn("need", _lines_needed(F.col("words"), min_words))
+        .withColumn("need_before", F.reverse(_lines_needed(F.col("backwards"), min_words)))
     )
     levels = min_words.bit_length()
     for k in range(1, levels):
         runs = runs.withColumn(f"name{k}", _doubled(f"name{k - 1}", 2 ** (k - 1)))
 
-    def run(need: Column, i: Column) -> Column:
+    def span(first: Column, need: Column) -> Column:
+        return F.struct(first.alias("first"), need.alias("need"))
+
+    def run(at: Column) -> Column:
         # Two overlapping runs of 2 ** k lines cover any length from there to twice that.
         name = F.lit(None).cast("long")
         for k in range(levels):
-            name = F.when(need >= 2**k, F.xxhash64(need, F.get(f"name{k}", i), F.get(f"name{k}", i + need - 2**k))).otherwise(name)
-        return F.struct(F.get("at", i).alias("first"), F.get("at", i + need - 1).alias("last"), name.alias("name"))
+            name = F.when(at.need >= 2**k, F.xxhash64(at.need, F.get(f"name{k}", at.first), F.get(f"name{k}", at.first + at.need - 2**k))).otherwise(name)
+        return F.struct(F.get("at", at.first).alias("first"), F.get("at", at.first + at.need - 1).alias("last"), name.alias("name"))
 
     # Later levels take precedence, so the chain above ends with the longest name that fits.
-    return runs.select("doc_id", "version", F.explode(F.filter(F.transform("need", run), lambda x: x["name"].isNotNull())).alias("run")).select("doc_id", "version", "run.*")
+    starting = F.transform("need", lambda need, i: F.when(need.isNotNull(), span(i, need)))
+    # A run up to a line is new unless it is also the shortest from its first line.
+    ending = F.transform("need_before", lambda need, i: F.when(F.get("need", i - need + 1) < need, span(i - need + 1, need)))
+    spans = F.array_compact(F.concat(starting, ending))
+    return runs.select("doc_id", "version", F.explode(F.transform(spans, run)).alias("run")).select("doc_id", "version", "run.*")
 
 
 def later_copies(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:

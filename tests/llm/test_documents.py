@@ -97,6 +97,13 @@ def test_later_copies_of_line_runs_go(spark):
     ]
 
 
+def test_short_lines_at_both_ends_of_a_repeat_go(spark):
+    run = "Short start.\n" + " ".join(words(4, 30)) + "\nshort middle\n" + " ".join(words(5, 12)) + "\nShort\nend."
+    rows = [(1, f"own first line\n{run}\nown last line"), (2, run), (3, f"other first line\n{run}\nother last line"), (4, "Short\nend.")]
+    found = deduplicate_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in found} == {1: rows[0][1], 3: "other first line\nother last line", 4: "Short\nend."}
+
+
 def test_benchmark_items_are_found_with_other_values(spark):
     item = "A farmer named Tom packs 12 crates with 30 apples each and sells 5 crates before the market closes so how many are left"
     changed = item.replace("Tom", "Eve").replace("12", "15").replace("30", "44").replace("5 crates", "7 crates")
