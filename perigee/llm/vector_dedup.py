@@ -4,6 +4,9 @@ Each pass gives every vector a code of signs against random hyperplanes and sort
 vectors by it, so close vectors tend to become neighbours.  Vectors are compared
 within a bounded window of the order, and the verified links of all passes are united
 into groups.  Inside a group, links are then counted exactly.
+
+The more vectors lie between two that are close, the more passes it takes until these
+meet in a window.  A sample of the vectors tells how many a given recall needs.
 """
 
 from __future__ import annotations
@@ -18,8 +21,12 @@ from pyspark.sql import functions as F
 from perigee.llm.common import components, stored, table
 
 COSINE = 0.9
-PASSES = 16
-WINDOW = 128
+RECALL = 0.999
+MIN_PASSES = 16
+WINDOW = 512
+SAMPLE = 4096
+PROBES = 256
+TRIALS = 64
 BITS = 32
 BLOCK = 1024
 
@@ -49,6 +56,56 @@ def _prepared(vectors: DataFrame) -> DataFrame:
     return stored(rows.withColumn("key", F.when(F.col("vector").isNotNull(), F.xxhash64("vec_id", "vector"))))
 
 
+def _codes(units: np.ndarray, seed: list[int]) -> np.ndarray:
+    planes = np.random.default_rng(seed).standard_normal((units.shape[1], BITS))
+    return (units @ planes > 0) @ (1 << np.arange(BITS, dtype=np.int64)[::-1])
+
+
+def passes_needed(sample: np.ndarray, rows: int, cosine: float = COSINE, window: int = WINDOW, recall: float = RECALL) -> int:
+    """Passes after which a vector at `cosine` from one of `rows` has met a vector it links with, at a chance of `recall`.
+
+    `sample` holds some of the rows, as unit vectors.  Probes are placed at `cosine`
+    from some of them, and trial passes over the sample show how often a probe comes
+    close enough in the order, in dense regions as in sparse ones.
+    """
+    random = np.random.default_rng(len(sample))
+    near = sample[:PROBES]
+    aside = random.standard_normal(near.shape)
+    aside -= (aside * near).sum(axis=1, keepdims=True) * near
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
+    probes = cosine * near + np.sqrt(1 - cosine**2) * aside
+    linked = probes @ sample.T >= cosine
+    np.fill_diagonal(linked, True)
+    # The window in rows of the sample.  One too narrow to see there is widened; each
+    # halving back costs the chance that one more sign agrees.
+    true_reach = window * len(sample) / rows
+    reach = max(true_reach, 8)
+    narrowed = (1 - np.arccos(cosine) / np.pi) ** np.log2(reach / true_reach)
+    met = np.zeros(len(probes))
+    at, of = np.nonzero(linked)
+    for trial in range(TRIALS):
+        codes = _codes(sample, [trial, len(sample), 1])
+        order = np.argsort(codes, kind="stable")
+        place = np.empty(len(order), dtype=np.int64)
+        place[order] = np.arange(len(order))
+        own = np.searchsorted(codes[order], _codes(probes, [trial, len(sample), 1]))
+        met[np.unique(at[np.abs(place[of] - own[at]) <= reach])] += 1
+    missed = 1 - (met + 0.5) / (TRIALS + 1) * narrowed
+    passes = MIN_PASSES
+    while (missed**passes).mean() > 1 - recall:
+        passes += 1
+    return passes
+
+
+def _passes(vectors: DataFrame, cosine: float, window: int, recall: float) -> int:
+    """`passes_needed` for stored vectors, by those of the most frequent length in a sample."""
+    sample = vectors.select("key", "vector").orderBy("key").limit(SAMPLE).toPandas()["vector"]
+    if sample.empty:
+        return MIN_PASSES
+    lengths = sample.str.len()
+    return passes_needed(_units(sample[lengths == lengths.mode()[0]]), vectors.count(), cosine, window, recall)
+
+
 def _neighbour_links(vectors: DataFrame, cosine: float, passes: int, window: int) -> DataFrame:
     """Verified links `a`-`b` of keys, enough of them to connect all that the windows show."""
     def project(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -56,9 +113,7 @@ def _neighbour_links(vectors: DataFrame, cosine: float, passes: int, window: int
             for length, rows in batch.groupby(batch["vector"].str.len()):
                 units = _units(rows["vector"])
                 for turn in range(passes):
-                    planes = np.random.default_rng([turn, length]).standard_normal((units.shape[1], BITS))
-                    codes = (units @ planes > 0) @ (1 << np.arange(BITS, dtype=np.int64)[::-1])
-                    yield pd.DataFrame({"turn": turn, "length": length, "code": codes, "key": rows["key"].to_numpy(), "vector": rows["vector"].to_numpy()})
+                    yield pd.DataFrame({"turn": turn, "length": length, "code": _codes(units, [turn, length]), "key": rows["key"].to_numpy(), "vector": rows["vector"].to_numpy()})
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = None
@@ -123,15 +178,19 @@ def _link_counts(members: DataFrame, cosine: float) -> DataFrame:
     )
 
 
-def near_duplicates(vectors: DataFrame, cosine: float = COSINE, passes: int = PASSES, window: int = WINDOW) -> DataFrame:
+def near_duplicates(vectors: DataFrame, cosine: float = COSINE, recall: float = RECALL, window: int = WINDOW) -> DataFrame:
     """One row per vector: vec_id, n_links, component_id, kept.
 
+    `recall` is the chance that a vector just at `cosine` from another joins its group;
+    closer ones are found more surely.
+
     n_links counts the other vectors of the same group with at least that cosine.
     Vectors that are null, empty, zero or not finite, or that differ in length, do
     not link.  Repeated rows are one vector, returned as often as they occur.
     """
     rows = _prepared(vectors)
     distinct = rows.where("key is not null").dropDuplicates(["key"])
+    passes = _passes(rows.where("key is not null"), cosine, window, recall)
     groups = components(_neighbour_links(distinct, cosine, passes, window)).toDF("key", "grp")
     members = stored(distinct.join(groups, "key"))
     lowest = members.groupBy("grp").agg(F.min("vec_id").alias("component_id"))
