@@ -1,9 +1,10 @@
-"""Licences that documents state, recognised sentence by sentence.
+"""Licences that documents state, recognised by the wording of their notices.
 
-Each sentence is normalised and looked up among known licence sentences; the found
-identifiers, in text order, are then matched against rules, each of which asks for
-its sentences in a fixed order.  Sentences without a known identifier may stand
-between, such as a copyright holder's name.
+A text is brought to lower-case words, so that punctuation, line breaks and comment
+signs make no difference, and searched for known phrases.  The identifiers of the
+found phrases, in text order, are then matched against rules, each of which asks for
+its phrases in a fixed order.  Other text may stand between, such as a copyright
+holder's name.
 """
 
 from __future__ import annotations
@@ -13,60 +14,87 @@ from pyspark.sql import functions as F
 
 from perigee.llm.common import table
 
-# Licence sentences in lower case, without punctuation, by identifier.
-SENTENCES = {
-    "reserved": ["all rights reserved"],
-    "mit-note": ["released under the mit license", "licensed under the mit license", "this project is licensed under the mit license"],
-    "mit-grant": [
-        "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions",
-    ],
-    "mit-notice": ["the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software"],
-    "apache-note": [
-        "licensed under the apache license version 2 0", "licensed under the apache license version 2 0 the license",
-        "released under the apache license version 2 0",
-    ],
-    "apache-comply": ["you may not use this file except in compliance with the license"],
-    "gpl3-note": ["this work is licensed under the gnu general public license version 3", "licensed under the gnu general public license version 3"],
-    "gpl-free": ["this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version"],
-    "bsd-grant": ["redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"],
-    "bsd-source": [
-        "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer",
-        "1 redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer",
-    ],
-    "bsd-names": ["neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission"],
-    "mpl2-note": ["this source code form is subject to the terms of the mozilla public license v 2 0"],
-    "by-nc-note": ["licensed under cc by nc 4 0", "this work is licensed under cc by nc 4 0"],
-    "by-note": ["licensed under cc by 4 0", "this work is licensed under cc by 4 0", "this work is licensed under a creative commons attribution 4 0 international license"],
-    "by-sa-note": ["licensed under cc by sa 4 0", "this work is licensed under cc by sa 4 0"],
-    "cc0-note": ["this work is dedicated to the public domain", "released under cc0 1 0"],
+# How a notice puts something under a licence, up to the licence's name.
+_UNDER = (
+    "(?<!not )(?<!never )(?:(?:licen[sc]ed|released|distributed|available|published|provided|issued|shared|covered|modify it|redistribute it) (?:under|by)|subject to)"
+    " (?:(?:the|a|an) )?(?:terms (?:and conditions )?of )?(?:(?:the|a|an) )?"
+)
+_GNU = {"agpl": "(?:gnu )?(?:affero general public license|agpl)", "lgpl": "(?:gnu )?(?:(?:lesser|library) general public license|lgpl)", "gpl": "(?:gnu )?(?:general public license|gpl)"}
+_GNU_VERSIONS = [("agpl", "3.0"), ("lgpl", "2.0"), ("lgpl", "2.1"), ("lgpl", "3.0"), ("gpl", "2.0"), ("gpl", "3.0")]
+_CC = {
+    "by-nc-nd": " (?:noncommercial|non commercial|nc) (?:noderivatives|noderivs|no derivatives|nd)", "by-nc-sa": " (?:noncommercial|non commercial|nc) (?:sharealike|share alike|sa)",
+    "by-nc": " (?:noncommercial|non commercial|nc)", "by-nd": " (?:noderivatives|noderivs|no derivatives|nd)", "by-sa": " (?:sharealike|share alike|sa)", "by": "",
 }
 
-# The sentences that each licence needs, in order.
+
+def _gnu(family: str, version: str, later: bool) -> str:
+    number = version.removesuffix(".0").replace(".", " ") + ("(?: 0)?" if version.endswith(".0") else "")
+    after = f"{_GNU[family]}(?: license)?(?: as published by the free software foundation)?(?: either)? (?:version |v ?)?{number}"
+    before = f"version {number} of the {_GNU[family]}"
+    ends = "(?: of the (?:gnu [a-z ]{0,30})?licen[sc]e)?(?: or at your option)?(?: or)? (?:any later(?: version)?|later)" if later else "(?! \\d)"
+    return f"{_UNDER}(?:{after}|{before}){ends}"
+
+
+# Licence phrases as patterns of lower-case words, by identifier.  Of phrases that start at one place the first counts.
+PHRASES = {
+    **{f"{family}{version.removesuffix('.0')}-{'later' if later else 'note'}": _gnu(family, version, later) for later in (True, False) for family, version in _GNU_VERSIONS},
+    "mit-note": f"{_UNDER}(?:mit|expat) licen[sc]e",
+    "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software",
+    "mit-notice": "the above copyright notice and this permission notice (?:including the next paragraph )?shall be included in all copies or substantial portions of the software",
+    "isc-note": f"{_UNDER}isc licen[sc]e",
+    "isc-grant": "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies",
+    "apache-note": f"{_UNDER}apache (?:software )?(?:license )?(?:version |v ?)?2(?: 0)?",
+    "apache-comply": "you may not use this file except in compliance with the license",
+    "bsd2-note": f"{_UNDER}(?:bsd 2 clause|2 clause bsd|simplified bsd)",
+    "bsd3-note": f"{_UNDER}(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd)",
+    "bsd-grant": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
+    "bsd-source": "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer",
+    "bsd-names": "neither the name of [^.]{1,120}? (?:nor the names of (?:its|their|any) contributors )?may be used to endorse or promote products derived from this software without specific prior written permission",
+    "mpl2-note": f"{_UNDER}(?:mozilla public license|mpl) (?:version |v ?)?2(?: 0)?",
+    **{f"{kind}{'' if n == 4 else n}-note": f"{_UNDER}(?:creative commons|cc) (?:attribution|by){extra} (?:version |v ?)?{n} 0" for n in (4, 3) for kind, extra in _CC.items()},
+    "cc0-note": f"this work is dedicated to the public domain|{_UNDER}(?:creative commons )?cc0(?: 1 0)?|(?:has )?waived all copyright and related or neighboring rights to",
+    "unlicense": "this is free and unencumbered software released into the public domain",
+    "reserved": "all rights reserved",
+}
+
+# The phrases that each licence needs, in order.
 RULES = [
     ("MIT", ["mit-note"]),
     ("MIT", ["mit-grant", "mit-notice"]),
+    ("ISC", ["isc-note"]),
+    ("ISC", ["isc-grant"]),
     ("Apache-2.0", ["apache-note"]),
-    ("GPL-3.0-only", ["gpl3-note"]),
-    ("GPL-3.0-or-later", ["gpl-free"]),
+    *((f"{family.upper()}-{version}-{end}", [f"{family}{version.removesuffix('.0')}-{kind}"]) for family, version in _GNU_VERSIONS for end, kind in (("only", "note"), ("or-later", "later"))),
+    ("BSD-2-Clause", ["bsd2-note"]),
+    ("BSD-3-Clause", ["bsd3-note"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-names"]),
     ("MPL-2.0", ["mpl2-note"]),
-    ("CC-BY-NC-4.0", ["by-nc-note"]),
-    ("CC-BY-4.0", ["by-note"]),
-    ("CC-BY-SA-4.0", ["by-sa-note"]),
+    *((f"CC-{kind.upper()}-{n}.0", [f"{kind}{'' if n == 4 else n}-note"]) for n in (4, 3) for kind in _CC),
     ("CC0-1.0", ["cc0-note"]),
+    ("Unlicense", ["unlicense"]),
     ("all-rights-reserved", ["reserved"]),
 ]
 
-# Each known sentence holds one of these, so others need no normalising.
-CUE = "(?i)licen[sc]e|reserved|copyright|redistribut|public domain|cc0|cc by|permission"
+# Notices for machines name the licence itself.
+for _name in dict.fromkeys(name for name, _ in RULES[:-1]):
+    _tag = f"spdx-{_name.lower()}"
+    PHRASES[_tag] = f"spdx license identifier {_name.lower().replace('-', ' ').replace('.', ' ')}(?! (?:0|clause|or later)\\b)"
+    RULES.append((_name, [_tag]))
+
+# Each phrase holds one of these, so other texts need no search.
+CUE = "(?i)licen[sc]|reserved|copyright|redistribut|public\\s+domain|cc0|cc.by|creative\\s+commons|permission|gpl|apache|bsd|mpl"
+
+
+def _identifiers(text: Column) -> Column:
+    """Identifiers of the known phrases of a text, in order."""
+    plain = F.lower(F.regexp_replace(text, "[^\\p{L}\\p{N}]+", " "))
+    found = F.regexp_extract_all(plain, F.lit(rf"\b(?:{'|'.join(PHRASES.values())})\b"), F.lit(0))
 
+    def identifier(phrase: Column) -> Column:
+        return F.coalesce(*(F.when(F.rlike(phrase, F.lit(f"^(?:{pattern})$")), name) for name, pattern in PHRASES.items()))
 
-def _known(text: Column, ends: str) -> Column:
-    """Identifiers of the known sentences of a text that `ends` cuts, in order."""
-    identifiers = F.create_map(*(F.lit(x) for name, known in SENTENCES.items() for sentence in known for x in (sentence, name)))
-    cued = F.filter(F.split(text, ends), lambda s: F.rlike(s, F.lit(CUE)))
-    return F.filter(F.transform(cued, lambda s: F.element_at(identifiers, F.trim(F.lower(F.regexp_replace(s, "[^\\p{L}\\p{N}]+", " "))))), lambda x: x.isNotNull())
+    return F.transform(found, identifier)
 
 
 def _in_order(rule: list[str]) -> str:
@@ -78,15 +106,11 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, licenses (sorted, distinct), sentences (identifiers in text order).
 
     Both lists are empty where nothing is known, also for null and empty texts.
-    Where one rule's sentences begin another's, the longer rule alone counts.
+    Where one rule's phrases begin another's, the longer rule alone counts.
     Repeated rows each get their own row.
     """
-    # A sentence ends at punctuation; its line either ends it too or is only wrapped.
-    by_line = _known(F.col("text"), r"(?<=[.;:!?])\s+|\n")
-    wrapped = _known(F.col("text"), r"(?<=[.;:!?])\s+|\n\s*\n")
-    found = docs.select("doc_id", F.when(F.rlike("text", F.lit(CUE)), F.struct(by_line.alias("a"), wrapped.alias("b"))).alias("x"))
-    longer = F.when(F.size("x.b") > F.size("x.a"), F.col("x.b")).otherwise(F.col("x.a"))
-    found = found.select("doc_id", F.coalesce(longer, F.array().cast("array<string>")).alias("sentences"))
+    found = docs.select("doc_id", F.when(F.rlike("text", F.lit(CUE)), _identifiers(F.col("text"))).alias("sentences"))
+    found = found.select("doc_id", F.coalesce("sentences", F.array().cast("array<string>")).alias("sentences"))
     text = F.concat(F.lit(" "), F.array_join("sentences", " "), F.lit(" "))
     matches = []
     for name, rule in RULES:

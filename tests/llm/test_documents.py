@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from perigee.llm.decontamination import contaminated, decontaminate
-from perigee.llm.licenses import scan_licenses
+from perigee.llm.licenses import RULES, scan_licenses
 from perigee.llm.line_dedup import deduplicate_lines
 from perigee.llm.ngram_join import one_of_each, similar_groups
 from perigee.llm.packing import bucket_lengths, pack
@@ -122,6 +122,47 @@ def test_licences_need_their_sentences_in_order(spark):
     assert {r.doc_id: r.licenses for r in found} == {1: ["BSD-2-Clause"], 2: [], 3: ["MIT"], 4: [], 5: []}
 
 
+GNU = "This program is free software{0} you can redistribute it and/or modify\nit under the terms of the GNU {1}General Public License as published by\nthe Free Software Foundation{2}"
+LATER = "either version {} of the License, or\n(at your option) any later version."
+NOTICES = {
+    "GPL-2.0-or-later": GNU.format(";", "", "; " + LATER.format("2")),
+    "GPL-3.0-or-later": GNU.format(":", "", ", " + LATER.format("3")),
+    "LGPL-2.0-or-later": GNU.format(";", "Library ", "; " + LATER.format("2")),
+    "LGPL-2.1-or-later": GNU.format(";", "Lesser ", "; " + LATER.format("2.1")),
+    "LGPL-3.0-or-later": GNU.format(":", "Lesser ", ", " + LATER.format("3")),
+    "AGPL-3.0-or-later": GNU.format(":", "Affero ", ", " + LATER.format("3")),
+    "GPL-2.0-only": GNU.format(";", "", "; version 2 of the License."),
+    "GPL-3.0-only": GNU.format(":", "", ", version 3."),
+    "LGPL-2.0-only": GNU.format(";", "Library ", "; version 2."),
+    "LGPL-2.1-only": GNU.format(";", "Lesser ", "; version 2.1."),
+    "LGPL-3.0-only": GNU.format(":", "Lesser ", ", version 3 of the License."),
+    "AGPL-3.0-only": GNU.format(":", "Affero ", ", version 3."),
+    "MPL-2.0": "# This Source Code Form is subject to the terms of the Mozilla Public\n# License, v. 2.0. If a copy of the MPL was not distributed with this\n# file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+    "MIT": "This software is released under the MIT License.",
+    "ISC": "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies.",
+    "Apache-2.0": 'Licensed under the Apache License, Version 2.0 (the "License");\nyou may not use this file except in compliance with the License.',
+    "BSD-2-Clause": "This code is distributed under the 2-Clause BSD License.",
+    "BSD-3-Clause": """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
+        1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+        3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.""",
+    **{f"CC-{short}-{n}.0": f"This work is licensed under a Creative Commons {name} {n}.0 {scope} License." for n, scope in ((4, "International"), (3, "Unported")) for short, name in {
+        "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial",
+        "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}.items()},
+    "CC0-1.0": "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+    "Unlicense": "This is free and unencumbered software released into the public domain.",
+    "all-rights-reserved": "Copyright 2020 A. Writer, all rights reserved",
+}
+
+
+def test_every_licence_is_known_by_its_notice(spark):
+    assert set(NOTICES) == {name for name, _ in RULES}
+    rows = [(name, f"Some text.\n{notice}\nMore text.") for name, notice in NOTICES.items()]
+    rows += [(f"{name} tag", f"// SPDX-License-Identifier: {name}\n") for name in NOTICES if name != "all-rights-reserved"]
+    rows += [("none", "This text is not licensed under the MIT License. The GNU General Public License has a version 3.")]
+    found = {r.doc_id: r.licenses for r in scan_licenses(spark.createDataFrame(rows, "doc_id string, text string")).collect()}
+    assert found == {key: [] if key == "none" else [key.removesuffix(" tag")] for key, _ in rows}
+
+
 def test_packing_keeps_every_word_within_the_budget(docs, texts):
     found = pack(docs, max_length=100, buckets=3, budget=400).collect()
     assert sum(r.n_words for r in found) == sum(len((t or "").split()) for t in [*texts.values(), texts[0]])
