@@ -20,11 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perigee.llm.common import stored, table
-from perigee.llm.hashing import shingles
+from perigee.llm.hashing import mix, shingles
 
 MIN_PAGES = 5
 HOST_SHARE = 0.2
 BROADCAST_ROWS = 1_000_000
+# Each orders the shingles of a page anew.
+ORDERS = np.random.default_rng(8).integers(1, 2**63, 8, dtype=np.uint64)
 
 TAG = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>""", re.S)
 MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
@@ -136,30 +138,40 @@ def blocks(page: str | None) -> tuple[list[str], list[dict]]:
     return [text for text, _ in found], [{"first": a, "last": b, "digest": d} for a, b, d in subtrees]
 
 
+def _signatures(texts: list[str]) -> list[int]:
+    """The smallest shingle of a page in each of several orders; two pages share as many as they share text."""
+    marks = shingles(" ".join(texts), 3)
+    return [int(mix(marks ^ order).min().view(np.int64)) for order in ORDERS] if len(marks) else [0] * len(ORDERS)
+
+
 def extract_text(pages: DataFrame, min_pages: int = MIN_PAGES, host_share: float = HOST_SHARE) -> DataFrame:
     """One row per page: page_id, url, text.
 
     A subtree goes if it stands on at least `min_pages` and `host_share` of the pages
-    of its host.  Copies of one page share a signature and count as one page, so an
-    article that was published many times stays.  Null and empty pages have an empty text.
+    of its host.  Copies of one page share their signatures and count as one page, so an
+    article that was published many times stays.  The order that tells most pages
+    apart counts, as in others the smallest shingle may be one of the template.  Null and empty pages have an empty text.
     """
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             parts = [blocks(page) for page in batch["html"]]
-            marks = [shingles(" ".join(texts), 3) for texts, _ in parts]
-            yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "blocks": [p[0] for p in parts], "subtrees": [p[1] for p in parts], "signature": [int(m[:1].view(np.int64)[0]) if len(m) else 0 for m in marks]})
+            yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "blocks": [p[0] for p in parts], "subtrees": [p[1] for p in parts], "signatures": [_signatures(p[0]) for p in parts]})
 
     kind = pages.schema["page_id"].dataType.simpleString()
     parsed = stored(
-        pages.select("page_id", "url", "html").mapInPandas(cut, f"page_id {kind}, url string, blocks array<string>, subtrees array<struct<first:int,last:int,digest:long>>, signature long")
+        pages.select("page_id", "url", "html").mapInPandas(cut, f"page_id {kind}, url string, blocks array<string>, subtrees array<struct<first:int,last:int,digest:long>>, signatures array<long>")
         .withColumn("host", F.lower(F.regexp_extract("url", r"^[a-zA-Z]+://(?:[^/?#@]*@)?([^/?#:]+)", 1)))
     )
-    hosts = parsed.where("host <> ''").groupBy("host").agg(F.countDistinct("signature").alias("of"))
-    seen = parsed.where("host <> ''").select("host", "signature", F.explode(F.array_distinct("subtrees.digest")).alias("subtree"))
+    hosts = parsed.where("host <> ''").groupBy("host").agg(F.countDistinct("signatures").alias("of"))
+    seen = parsed.where("host <> ''").select("host", "signatures", F.explode(F.array_distinct("subtrees.digest")).alias("subtree"))
+    frequent = stored(seen.groupBy("host", "subtree").agg(F.count("*").alias("copies")).where(F.col("copies") >= min_pages))
+    if frequent.count() <= BROADCAST_ROWS:
+        frequent = F.broadcast(frequent)
     counted = (
-        seen.groupBy("host", "subtree", "signature").agg(F.count("*").alias("copies"))
-        .groupBy("host", "subtree").agg(F.count("*").alias("n"), F.sum("copies").alias("copies"))
-        # Near copies of one page mostly share its signature; different pages do not.
+        seen.join(frequent, ["host", "subtree"]).select("host", "subtree", "copies", F.posexplode("signatures").alias("order", "signature")).distinct()
+        .groupBy("host", "subtree", "copies", "order").agg(F.count("*").alias("n"))
+        .groupBy("host", "subtree", "copies").agg(F.max("n").alias("n"))
+        # Near copies of one page share most signatures; different pages do not.
         .where((F.col("n") >= min_pages) & (2 * F.col("n") >= F.col("copies")))
     )
     recurring = stored(
