@@ -23,7 +23,6 @@ from perigee.llm.common import stored, table
 from perigee.llm.hashing import mix, shingles
 
 MIN_PAGES = 5
-HOST_SHARE = 0.2
 BROADCAST_ROWS = 1_000_000
 # Each orders the shingles of a page anew.
 ORDERS = np.random.default_rng(8).integers(1, 2**63, 8, dtype=np.uint64)
@@ -144,11 +143,11 @@ def _signatures(texts: list[str]) -> list[int]:
     return [int(mix(marks ^ order).min().view(np.int64)) for order in ORDERS] if len(marks) else [0] * len(ORDERS)
 
 
-def extract_text(pages: DataFrame, min_pages: int = MIN_PAGES, host_share: float = HOST_SHARE) -> DataFrame:
+def extract_text(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
     """One row per page: page_id, url, text.
 
-    A subtree goes if it stands on at least `min_pages` and `host_share` of the pages
-    of its host.  Copies of one page share their signatures and count as one page, so an
+    A subtree goes if it stands on at least `min_pages` different pages of its host,
+    however large the host is.  Copies of one page share their signatures and count as one page, so an
     article that was published many times stays.  The order that tells most pages
     apart counts, as in others the smallest shingle may be one of the template.  Null and empty pages have an empty text.
     """
@@ -162,7 +161,6 @@ def extract_text(pages: DataFrame, min_pages: int = MIN_PAGES, host_share: float
         pages.select("page_id", "url", "html").mapInPandas(cut, f"page_id {kind}, url string, blocks array<string>, subtrees array<struct<first:int,last:int,digest:long>>, signatures array<long>")
         .withColumn("host", F.lower(F.regexp_extract("url", r"^[a-zA-Z]+://(?:[^/?#@]*@)?([^/?#:]+)", 1)))
     )
-    hosts = parsed.where("host <> ''").groupBy("host").agg(F.countDistinct("signatures").alias("of"))
     seen = parsed.where("host <> ''").select("host", "signatures", F.explode(F.array_distinct("subtrees.digest")).alias("subtree"))
     frequent = stored(seen.groupBy("host", "subtree").agg(F.count("*").alias("copies")).where(F.col("copies") >= min_pages))
     if frequent.count() <= BROADCAST_ROWS:
@@ -175,8 +173,7 @@ def extract_text(pages: DataFrame, min_pages: int = MIN_PAGES, host_share: float
         .where((F.col("n") >= min_pages) & (2 * F.col("n") >= F.col("copies")))
     )
     recurring = stored(
-        counted.join(hosts, "host").where(F.col("n") >= host_share * F.col("of"))
-        .groupBy("host").agg(F.collect_set("subtree").alias("template"))
+        counted.groupBy("host").agg(F.collect_set("subtree").alias("template"))
     )
     if recurring.count() <= BROADCAST_ROWS:
         recurring = F.broadcast(recurring)
