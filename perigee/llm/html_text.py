@@ -28,7 +28,7 @@ BROADCAST_ROWS = 1_000_000
 ORDERS = np.random.default_rng(8).integers(1, 2**63, 8, dtype=np.uint64)
 
 TAG = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>""", re.S)
-MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+MARKS = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
 
 # Elements whose content is no text of the page, and is not markup either.
@@ -41,7 +41,7 @@ INLINE = {
 # Elements that are never main text, and those that are so only inside an article.
 APART = {"nav", "footer", "aside", "form", "button", "select", "noscript", "template", "dialog", "menu", "svg", "head", "object"}
 OUTSIDE = {"header"}
-# Words in a class, id or role that name such a part.
+# Words in a class, id or role that name such a part.  Inside an article only a whole name counts.
 PARTS = {
     "ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "contentinfo",
     "cookie", "cookies", "disqus", "footer", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo",
@@ -60,7 +60,10 @@ def _apart(tag: str, attributes: str, in_article: bool) -> bool:
         return True
     if not attributes or tag in BODY:
         return False
-    words = {w for m in MARKS.findall(attributes) for w in re.findall("[a-z]+", m.lower())}
+    # Ids of headings, paragraphs and sections are made from what these say.
+    marks = [(kind.lower(), value.lower().strip("\"'")) for kind, value in MARKS.findall(attributes)]
+    names = [(kind, name) for kind, value in marks for name in value.split() if kind != "id" or tag not in TEXT | {"section"}]
+    words = {w for kind, name in names for w in ([name] if in_article or kind == "id" else re.findall("[a-z]+", name))}
     return bool(words & PARTS) or bool(HIDDEN.search(attributes))
 
 
