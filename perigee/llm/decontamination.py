@@ -2,14 +2,15 @@
 
 Words are brought to a template: a number becomes `#`, the unit after it `%`, a
 capitalised word within a sentence `@`, any other word its lower case.  Windows of
-five template words are joined by hash with those of the benchmark.  A document
+five template words are joined by hash with those of the benchmark.  Windows with a
+`@` are compared in lower case too, so that copies in capitals are found.  A document
 holds an item when it has at least 80 % of the item's windows and, where the item
 has placeholders, each of its values stands for one value throughout the copy.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from perigee.llm.common import stored, table
@@ -48,18 +49,30 @@ def _with_words(texts: DataFrame) -> DataFrame:
 
 
 def _windows(texts: DataFrame, keys: list[str], window: int) -> DataFrame:
-    """Rows of keys, `at` and `hash` for each window with a word that is no placeholder."""
-    def hashed(_: Column, i: Column) -> Column:
+    """Rows of keys, `at`, `part` and `hash` for each window with a word that is no placeholder.
+
+    `part` is the hash of the template.  A window with capitalised words has a second
+    row, whose `hash` is that of the words in lower case; `part` is null if it has no other.
+    """
+    def templated(_: Column, i: Column) -> Column:
         forms = [F.get("forms", i + k) for k in range(window)]
         literal = ~F.lit(True)
         for form in forms:
             literal = literal | ~form.isin("#", "%", "@")
         return F.when(literal, F.xxhash64(*forms))
 
+    def lowered(form: Column, i: Column) -> Column:
+        forms = [F.get("forms", i + k) for k in range(window)]
+        capital = form == "@"
+        for other in forms[1:]:
+            capital = capital | (other == "@")
+        plain = [F.when(other == "@", F.lower(F.rtrim(F.get("words", i + k), F.lit(".!?:")))).otherwise(other) for k, other in enumerate(forms)]
+        return F.when(capital, F.xxhash64(*plain))
+
     starts = F.slice("forms", 1, F.greatest(F.size("forms") - window + 1, F.lit(0)))
-    return (
-        _with_words(texts).select(*keys, F.posexplode(F.transform(starts, hashed)).alias("at", "hash")).where("hash is not null")
-    )
+    both = F.arrays_zip(F.transform(starts, templated).alias("part"), F.transform(starts, lowered).alias("lower"))
+    rows = _with_words(texts).select(*keys, F.posexplode(both).alias("at", "window")).select(*keys, "at", F.col("window.part").alias("part"), F.col("window.lower").alias("lower"))
+    return rows.select(*keys, "at", "part", F.explode(F.array_compact(F.array("part", "lower"))).alias("hash"))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, share: float = SHARE) -> DataFrame:
@@ -70,16 +83,16 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, sh
     rows count once.
     """
     items = benchmark.select("item_id", "text").where("text is not null").distinct()
-    parts = stored(_windows(items, ["item_id"], window))
-    sizes = parts.groupBy("item_id").agg(F.countDistinct("hash").alias("windows"))
+    parts = stored(_windows(items, ["item_id"], window).where("part is not null"))
+    sizes = parts.groupBy("item_id").agg(F.countDistinct("part").alias("windows"))
     # The distinct windows are what a document is compared with: broadcast while they are few.
-    known = parts.select("item_id", "hash").distinct()
+    known = parts.select("item_id", "part", "hash").distinct()
     if known.count() <= BROADCAST_WINDOWS:
         known = F.broadcast(known)
     texts = docs.select("doc_id", F.xxhash64("text").alias("version"), "text")
     found = (
-        _windows(texts, ["doc_id", "version"], window).join(known, "hash")
-        .groupBy("doc_id", "version", "item_id").agg(F.countDistinct("hash").alias("found"))
+        _windows(texts, ["doc_id", "version"], window).drop("part").join(known, "hash")
+        .groupBy("doc_id", "version", "item_id").agg(F.countDistinct("part").alias("found"))
         .join(sizes, "item_id").where(F.col("found") >= share * F.col("windows"))
         .select("doc_id", "version", "item_id", (F.col("found") / F.col("windows")).alias("share"))
     )
@@ -88,23 +101,30 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, sh
 
 
 def _inconsistent(texts: DataFrame, items: DataFrame, parts: DataFrame, found: DataFrame, window: int, share: float) -> DataFrame:
-    """Pairs of `found` whose placeholders do not stand for one value each."""
+    """Pairs of `found` whose placeholders do not stand for one value each.
+
+    A placeholder's value is read from a matching window around it, so words added or
+    left out elsewhere do not matter.  Of several, the one in line with most others counts.
+    """
     slots = stored(
         _with_words(items).select("item_id", F.posexplode(F.arrays_zip("words", "forms")).alias("at", "word"))
         .where(F.col("word.forms").isin("#", "%", "@")).select("item_id", F.col("at").alias("slot"), F.lower("word.words").alias("value"))
     )
     suspects = stored(found.join(slots.select("item_id").distinct(), "item_id", "left_semi"))
     texts = texts.join(suspects.select("doc_id", "version").distinct(), ["doc_id", "version"], "left_semi").distinct()
-    starts = (
-        _windows(texts, ["doc_id", "version"], window)
-        .join(parts.withColumnRenamed("at", "item_at"), "hash").join(suspects, ["doc_id", "version", "item_id"], "left_semi")
-        .select("doc_id", "version", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
-        .groupBy("doc_id", "version", "item_id", "shift").count()
-        .groupBy("doc_id", "version", "item_id").agg(F.max_by("shift", F.struct("count", -F.col("shift"))).alias("shift"))
+    around = parts.join(slots, "item_id").where(F.col("slot").between(F.col("at"), F.col("at") + window - 1))
+    around = around.groupBy("item_id", "at", "hash").agg(F.collect_set(F.struct("slot", "value")).alias("slots")).withColumnRenamed("at", "item_at")
+    pair = ["doc_id", "version", "item_id"]
+    values = (
+        _windows(texts, ["doc_id", "version"], window).drop("part").join(around, "hash").join(suspects, ["doc_id", "version", "item_id"], "left_semi")
+        .withColumn("shift", F.col("at") - F.col("item_at"))
+        .withColumn("count", F.count("*").over(Window.partitionBy(*pair, "shift")))
+        .select(*pair, "shift", "count", F.explode("slots").alias("slot")).select(*pair, "shift", "count", "slot.*")
+        .groupBy(*pair, "slot", "value").agg(F.max_by("shift", F.struct("count", -F.col("shift"))).alias("shift"))
     )
     words = _with_words(texts).select("doc_id", "version", F.posexplode("words").alias("at", "word"))
     return (
-        starts.join(slots, "item_id").withColumn("at", F.col("slot") + F.col("shift"))
+        values.withColumn("at", F.col("slot") + F.col("shift"))
         .join(words, ["doc_id", "version", "at"])
         .groupBy("doc_id", "version", "item_id", "value").agg(F.countDistinct(F.lower(F.rtrim("word", F.lit(".!?:")))).alias("stands_for"))
         .groupBy("doc_id", "version", "item_id").agg(F.avg((F.col("stands_for") == 1).cast("int")).alias("consistent"))

@@ -114,6 +114,14 @@ def test_benchmark_items_are_found_with_other_values(spark):
     assert {r.doc_id for r in decontaminate(docs, benchmark).collect()} == {3, 4, 5}
 
 
+def test_benchmark_items_are_found_with_an_added_word_and_in_capitals(spark):
+    item = "On the first day Tom and Eve and Max and Ida were asked to count the apples in the old garden behind the mill before it rained and then Tom and Eve and Max and Ida went home"
+    rows = [(1, item.replace("the apples", "all the apples")), (2, item.upper()), (3, item.replace("Tom", "Ben")), (4, item[::-1])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(9, item)], "item_id long, text string")
+    assert {r.doc_id for r in contaminated(docs, benchmark).collect()} == {1, 2, 3}
+
+
 def test_licences_need_their_sentences_in_order(spark):
     grant = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"
     source = "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer."
