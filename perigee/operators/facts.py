@@ -124,6 +124,20 @@ def summary_positions(summary: DataFrame) -> DataFrame:
     )
 
 
+def summary_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Objects and closest approach of each group of the summary ``after``, beside those of ``before``."""
+    group = ["is_potentially_hazardous", "size_category"]
+    old, new = before.alias("old"), after.alias("new")
+    same = [F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")) for c in group]
+    return new.join(old, same, "left").select(
+        *[F.col(f"new.{c}").alias(c) for c in group],
+        F.coalesce("old.total_objects", F.lit(0)).alias("objects_before"),
+        F.col("new.total_objects").alias("objects_after"),
+        F.col("old.closest_approach_km").alias("closest_before_km"),
+        F.col("new.closest_approach_km").alias("closest_after_km"),
+    )
+
+
 def object_counts(raw: DataFrame) -> DataFrame:
     """Total rows and rows flagged hazardous, in one pass; both 0 on an empty table."""
     return raw.agg(

@@ -69,7 +69,7 @@ def listed_approaches(responses: DataFrame) -> DataFrame:
         F.variant_get("obj", "$.id", "string").alias("neo_id"),
         F.variant_get("obj", "$.name", "string").alias("neo_name"),
         F.variant_get("obj", "$.is_potentially_hazardous_asteroid", "boolean").alias("is_potentially_hazardous"),
-        F.posexplode(F.variant_get("obj", "$.close_approach_data", "array<variant>")).alias("approach_pos", "element"),
+        F.posexplode(F.try_variant_get("obj", "$.close_approach_data", "array<variant>")).alias("approach_pos", "element"),
     )
     element = F.col("element")
     day = F.try_variant_get(element, "$.close_approach_date", "string")
@@ -78,8 +78,9 @@ def listed_approaches(responses: DataFrame) -> DataFrame:
         .when(F.col("neo_id").isNull(), "no_id")
         .when(day.isNull(), "no_date")
         .when(~feed.numbers_readable(element), "bad_number")
+        .when(~feed.approach_texts_readable(element), "bad_value")
     )
-    typed = F.when(F.col("reason").isNull(), F.variant_get(element, "$", f"struct<{FEED_APPROACH_DDL}>"))
+    typed = F.when(F.col("reason").isNull(), F.try_variant_get(element, "$", f"struct<{FEED_APPROACH_DDL}>"))
     return elements.withColumn("reason", reason).withColumn("approach", typed)
 
 

@@ -7,12 +7,14 @@ counts, the four check totals).  Paths and the load stamp are arguments; a
 * ``ingest``: decode, flatten, keep each key's first load, drop stored keys,
   append.  Per-load counts and the failed responses are written as tables
   beside the raw table, and their totals logged.
+* ``salvage``: load readable objects one by one, whatever else their response holds.
 * ``transform``: overwrite the fact table, overwrite the ordered summary,
   then one shared aggregate gives the logged counts and the four checks;
   a failed check raises after both tables are published.
 * ``gated_publish``: the checks first; the tables are written only if all pass.
 * ``full_run``: one run's responses through ``ingest``, then ``transform``.
 * ``date_range_run``: from optional dates to finished tables, fetch included.
+* ``release``: load, publish anew and report what changed.
 * ``repair``: one sound row per object, everything else in quarantine.
 """
 
@@ -24,14 +26,16 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from perigee.operators import facts as fx
 from perigee.operators import history, loads
 from perigee.operators import quality as qc
-from perigee.schemas import FEED_RUNS_DDL, RAW_NAMES
+from perigee.schemas import FEED_RUNS_DDL, RAW_NAMES, raw_schema
 from perigee.sources import feed, live_feed, windows
+from perigee.sources.key_table import KeyTable
+from perigee.sources.named_tables import NamedTable
 from perigee.sources.raw_table import RawTable
 
 log = logging.getLogger("perigee")
@@ -63,6 +67,10 @@ class Workspace:
     def failed_loads(self) -> str:
         return f"{self.root}/failed_loads"
 
+    @property
+    def set_aside(self) -> str:
+        return f"{self.root}/set_aside"
+
     @property
     def repaired(self) -> str:
         return f"{self.root}/raw_neo_repaired"
@@ -75,6 +83,35 @@ class Workspace:
     def quality(self) -> str:
         return f"{self.root}/quality_report"
 
+    def publish(self, folder: str, rows: DataFrame) -> DataFrame:
+        """Replace the table in ``folder``; returns it as written."""
+        rows.write.mode("overwrite").parquet(folder)
+        return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+@dataclass(frozen=True)
+class NamedWorkspace(Workspace):
+    """Tables that readers query by name, such as ``database.fct_neo``.
+
+    Each is replaced in one step and stays readable if a job dies.
+    """
+
+    database: str
+
+    def table(self, spark: SparkSession, folder: str) -> NamedTable:
+        return NamedTable(spark, f"{self.database}.{folder.rsplit('/', 1)[-1]}", folder)
+
+    def raw_table(self, spark: SparkSession, snapshots: tuple[str, ...] = ()) -> RawTable:
+        """The raw table by its name, created if absent; ``snapshots`` are read beneath it."""
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
+        named = self.table(spark, self.raw)
+        named.create_if_absent(raw_schema())
+        return RawTable(spark, named.location(), snapshots, named)
+
+    def publish(self, folder: str, rows: DataFrame) -> DataFrame:
+        rows.sparkSession.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
+        return self.table(rows.sparkSession, folder).replace(rows)
+
 
 @dataclass
 class IngestResult:
@@ -95,43 +132,70 @@ class NothingToLoad(RuntimeError):
     """Raised when a job is given no loadable response."""
 
 
+def _log(rows: DataFrame, folder: str, load: int | None) -> None:
+    """Keep what one load reports in a folder of its own, which a repetition of the load replaces."""
+    name = uuid.uuid4().hex if load is None else f"batch-{load}"
+    rows.write.mode("overwrite").parquet(f"{folder}/load={name}")
+
+
 def ingest(
     spark: SparkSession,
     responses: DataFrame,
     raw: RawTable,
-    stamp: datetime,
+    stamp: datetime | None,
     ws: Workspace | None = None,
+    load: int | None = None,
 ) -> IngestResult:
     """Load saved responses into the raw table, appending only keys not seen before.
 
     Loads run in ``(fetched_at, response_id)`` order; a response that cannot
-    be loaded appends nothing and does not stop the others.
+    be loaded appends nothing and does not stop the others.  Without a ``stamp``
+    each row gets the time its response was fetched.
+
+    A job that may be repeated after a stop gives its ``load`` id.  It then ends with the
+    same rows and the same logs, wherever it stopped, and reads only the stored keys
+    that share a bucket with its own.
     """
     raw.create_if_absent()
     # Parse every payload once: the later steps all read this checkpoint.
     decoded = feed.decoded_batch(responses)
     flat = feed.flatten_loadable(decoded, stamp)
-    fixed, n = raw.append(loads.appended_rows(flat, raw.read()))
-    # One row per load: fixed once, then written, summed and returned.
-    counts = loads.load_counts(feed.loads_of(decoded), flat, fixed).checkpoint(eager=True)
+    stored = raw.read() if load is None else KeyTable(raw).stored(flat, load)
+    fixed, n = raw.append(loads.appended_rows(flat, stored), load)
+    # One row per load: fixed once, then written and returned.  The totals are taken on the way.
+    totals = Observation()
+    counts = loads.load_counts(feed.loads_of(decoded), flat, fixed).observe(
+        totals, F.count(F.lit(1)).alias("loads"), F.sum("declared").alias("declared"), F.sum("parsed").alias("parsed")
+    ).checkpoint(eager=True)
     if ws is not None:
-        counts.write.mode("append").parquet(ws.load_log)
-        feed.failures_of(decoded).write.mode("append").parquet(ws.failed_loads)
-    totals = counts.agg(
-        F.count(F.lit(1)).alias("loads"),
-        F.sum("declared").alias("declared"),
-        F.sum("parsed").alias("parsed"),
-    ).first()
+        _log(counts, ws.load_log, load)
+        _log(feed.failures_of(decoded), ws.failed_loads, load)
+    found = totals.get
     log.info(
-        "Loaded %s responses: %s declared, %s parsed, %s inserted",
-        totals["loads"],
-        totals["declared"],
-        totals["parsed"],
-        n,
+        "Loaded %s responses: %s declared, %s parsed, %s inserted", found.get("loads"), found.get("declared"), found.get("parsed"), n
     )
     return IngestResult(fixed.select(*RAW_NAMES), n, counts)
 
 
+def salvage(spark: SparkSession, responses: DataFrame, raw: RawTable, ws: Workspace) -> DataFrame:
+    """Load every readable object of every readable response; returns the appended rows.
+
+    One bad value costs one object.  Entries set aside and responses that could not be
+    read at all are written with their reason.  An object whose first listing is
+    unreadable comes from its next readable one.
+    """
+    entries = feed.listed_entries(responses).checkpoint(eager=True)
+    readable = feed.object_columns(entries.where("fault is null"), None)
+    fixed, n = raw.append(loads.appended_rows(readable, raw.read()))
+    aside = entries.where("fault is not null").select(
+        "response_id", "run_id", "fetched_at", "feed_date", "entry_pos", F.col("fault").alias("reason"), F.to_json("obj").alias("entry")
+    )
+    _log(aside, ws.set_aside, None)
+    _log(feed.unread_responses(responses), ws.failed_loads, None)
+    log.info("Salvaged %d rows", n)
+    return fixed.select(*RAW_NAMES)
+
+
 def single_window_ingest(
     spark: SparkSession, responses: DataFrame, response_id: int, raw: RawTable, stamp: datetime
 ) -> IngestResult:
@@ -152,22 +216,20 @@ def transform(
     Both tables are replaced before the checks run, so a failure leaves them
     published; rerunning the job repairs them.
     """
-    fx.fact_table(raw_rows).write.mode("overwrite").parquet(ws.facts)
-    facts = spark.read.parquet(ws.facts)
-    summary = fx.ordered_summary(fx.hazard_summary(facts))
+    facts = ws.publish(ws.facts, fx.fact_table(raw_rows))
     # At most 12 groups: one ordered file.
-    summary.coalesce(1).write.mode("overwrite").parquet(ws.summary)
+    summary = ws.publish(ws.summary, fx.ordered_summary(fx.hazard_summary(facts)).coalesce(1))
     counts = qc.violation_counts(facts).first()
     log.info("Total objects: %d", counts["total_objects"])
     log.info("Hazardous objects: %d", counts["hazardous_objects"])
     report = qc.report_rows(counts)
-    spark.createDataFrame(report, qc.REPORT_DDL).coalesce(1).write.mode("overwrite").parquet(ws.quality)
+    ws.publish(ws.quality, spark.createDataFrame(report, qc.REPORT_DDL).coalesce(1))
     for row in report:
         log.log(logging.INFO if row["passed"] else logging.WARNING, "Check %d: %s", row["check_no"], row["message"])
     if raise_on_failure:
         qc.enforce(report)
     return TransformResult(
-        spark.read.parquet(ws.summary),
+        summary,
         int(counts["total_objects"]),
         int(counts["hazardous_objects"]),
         report,
@@ -191,9 +253,8 @@ def gated_publish(
             qc.enforce(report)
         log.warning("Checks failed; fact and summary tables left as they were")
         return report
-    facts.write.mode("overwrite").parquet(ws.facts)
-    written = spark.read.parquet(ws.facts)
-    fx.ordered_summary(fx.hazard_summary(written)).coalesce(1).write.mode("overwrite").parquet(ws.summary)
+    written = ws.publish(ws.facts, facts)
+    ws.publish(ws.summary, fx.ordered_summary(fx.hazard_summary(written)).coalesce(1))
     return report
 
 
@@ -257,8 +318,19 @@ def date_range_run(
 
 def repair(spark: SparkSession, raw_rows: DataFrame, ws: Workspace) -> DataFrame:
     """Write a raw table that passes every check, and the rows left out with their reasons."""
-    history.sound_rows(raw_rows).write.mode("overwrite").parquet(ws.repaired)
-    kept = spark.read.parquet(ws.repaired)
-    history.quarantined_rows(raw_rows, kept).write.mode("overwrite").parquet(ws.quarantine)
+    kept = ws.publish(ws.repaired, history.sound_rows(raw_rows))
+    ws.publish(ws.quarantine, history.quarantined_rows(raw_rows, kept))
     qc.enforce(qc.report_rows(qc.violation_counts(fx.fact_table(kept)).first()))
     return kept
+
+
+def release(spark: SparkSession, responses: DataFrame, raw: RawTable, ws: Workspace, stamp: datetime | None = None) -> DataFrame:
+    """Load saved responses and publish the tables anew; returns what changed in each summary group.
+
+    A group of the new release comes with its objects and closest approach in the old one.
+    A failed check is logged once both tables are published.
+    """
+    before = transform(spark, raw.read(), ws, raise_on_failure=False).summary
+    ingest(spark, responses, raw, stamp, ws)
+    after = transform(spark, raw.read(), ws, raise_on_failure=False).summary
+    return fx.summary_changes(before, after)

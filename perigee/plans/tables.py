@@ -363,6 +363,12 @@ def ingest_job(
     return result.appended
 
 
+def salvage_ingest(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Load every readable object of all saved responses over ``neo_raw``; returns the appended rows."""
+    root = root or work_folder(spark, "salvage")
+    return jobs.salvage(spark, read_responses(spark, folder), raw_over(spark, folder, root), jobs.Workspace(root))
+
+
 def single_window_ingest(
     spark: SparkSession,
     folder: str,
@@ -428,6 +434,20 @@ def idempotent_append(
     return raw.read()
 
 
+def work_database() -> str:
+    """A new name for the database of one job's tables."""
+    return f"perigee_{uuid.uuid4().hex}"
+
+
+def release_refresh(
+    spark: SparkSession, folder: str, root: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Publish ``neo_raw`` by name, then again with all saved responses loaded; returns what changed per group."""
+    ws = jobs.NamedWorkspace(root or work_folder(spark, "release"), database or work_database())
+    raw = ws.raw_table(spark, snapshots=(table_path(folder, "neo_raw"),))
+    return jobs.release(spark, read_responses(spark, folder), raw, ws)
+
+
 def refreshed_facts(
     spark: SparkSession, folder: str, stamp: datetime = DEFAULT_STAMP, root: str | None = None
 ) -> DataFrame:

@@ -21,7 +21,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from perigee.functions.stamps import format_stamp
+from perigee.functions.stamps import format_stamp, stamp_text
 from perigee.schemas import FEED_DOCUMENT_DDL, FEED_APPROACH_DDL, FEED_OBJECT_DDL, FLAT_NAMES
 from perigee.sources.windows import parse_iso_date
 
@@ -44,6 +44,16 @@ APPROACH_MEASURES: tuple[tuple[str, str], ...] = (
     ("miss_distance", "kilometers"),
 )
 
+# Values of an object, and of its first approach, that must be text, or true or false, unless null.
+TEXTS: tuple[str, ...] = ("id", "name", "nasa_jpl_url")
+FLAGS: tuple[str, ...] = ("is_potentially_hazardous_asteroid", "is_sentry_object")
+NUMBERS: tuple[str, ...] = (
+    "absolute_magnitude_h",
+    "estimated_diameter.kilometers.estimated_diameter_min",
+    "estimated_diameter.kilometers.estimated_diameter_max",
+)
+APPROACH_TEXTS: tuple[str, ...] = ("close_approach_date", "orbiting_body")
+
 # Plain decimal text, optionally signed, with an optional exponent.
 DECIMAL_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -52,6 +62,7 @@ HTTP_STATUS = "http_status"
 MALFORMED_JSON = "malformed_json"
 MISSING_FIELD = "missing_field"
 BAD_NUMBER = "bad_number"
+BAD_VALUE = "bad_value"
 
 SCAN_NAMES: tuple[str, ...] = (
     "response_id",
@@ -114,6 +125,70 @@ def numbers_readable(approach: Column) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
+def _has_kind(v: Column, *kinds: str) -> Column:
+    """True when ``v`` is absent, JSON null or of one of the ``kinds``."""
+    return v.isNull() | F.schema_of_variant(v).isin("VOID", *kinds)
+
+
+def approach_texts_readable(approach: Column) -> Column:
+    cond = F.lit(True)
+    for name in APPROACH_TEXTS:
+        cond = cond & _has_kind(F.variant_get(approach, f"$.{name}", "variant"), "STRING")
+    return cond
+
+
+def _values_readable(o: Column) -> Column:
+    """Every value that the raw table keeps suits its column, and approaches are a list that starts with an object."""
+    cond = approach_texts_readable(_first_approach(o))
+    for names, kind in ((TEXTS, "STRING"), (FLAGS, "BOOLEAN")):
+        for name in names:
+            cond = cond & _has_kind(F.variant_get(o, f"$.{name}", "variant"), kind)
+    for name in NUMBERS:
+        value = F.variant_get(o, f"$.{name}", "variant")
+        cond = cond & (_has_kind(value) | F.coalesce(F.try_variant_get(value, "$", "string").rlike(DECIMAL_TEXT), F.lit(False)))
+    approaches = F.variant_get(o, "$.close_approach_data", "variant")
+    listed = F.try_variant_get(approaches, "$", "array<variant>")
+    first = F.get(listed, 0)
+    return cond & (_has_kind(approaches) | (listed.isNotNull() & ((F.size(listed) == 0) | is_object(first))))
+
+
+def _plainly_readable(o: Column) -> Column:
+    """True when each value the raw table keeps is there and can be cast, as in nearly all objects.
+
+    Two reads tell; only the others are searched for what is wrong with them.
+    """
+    def filled(found: Column) -> Column:
+        stated, approach = found["object"], found["approach"]
+        cond = F.lit(True)
+        for value in [stated[name] for name in TEXTS] + [approach[name] for name in APPROACH_TEXTS]:
+            # Objects and lists are cast to their JSON.
+            cond = cond & ~F.substring(value, 1, 1).isin("{", "[")
+        for name in FLAGS:
+            cond = cond & stated[name].isNotNull()
+        numbers = [(stated, name) for name in NUMBERS] + [(approach, ".".join(measure)) for measure in APPROACH_MEASURES]
+        for value, name in numbers:
+            for key in name.split("."):
+                value = value[key]
+            cond = cond & F.coalesce(value.rlike(DECIMAL_TEXT), F.lit(False))
+        return cond
+
+    found = F.struct(
+        F.try_variant_get(o, "$", f"struct<{FEED_OBJECT_DDL}>").alias("object"),
+        F.try_variant_get(o, "$.close_approach_data[0]", f"struct<{FEED_APPROACH_DDL}>").alias("approach"),
+    )
+    # As an element the struct is computed once for all that is read from it.
+    return F.exists(F.array(found), filled)
+
+
+def entry_fault(o: Column) -> Column:
+    """Why a listed object cannot be loaded, or NULL."""
+    return (
+        F.when(~_object_complete(o), F.lit(MISSING_FIELD))
+        .when(~numbers_readable(_first_approach(o)), F.lit(BAD_NUMBER))
+        .when(~_values_readable(o), F.lit(BAD_VALUE))
+    )
+
+
 def decode_responses(responses: DataFrame) -> DataFrame:
     """Parse each payload and classify the response.
 
@@ -131,6 +206,8 @@ def decode_responses(responses: DataFrame) -> DataFrame:
     ).withColumn("days", F.col("envelope.near_earth_objects"))
     day_lists = F.map_values(F.col("days"))
     objects = F.flatten(F.transform(day_lists, lambda a: F.coalesce(a, F.array().cast("array<variant>"))))
+    with_days = with_days.withColumn("unusual", F.filter(objects, lambda o: ~F.coalesce(_plainly_readable(o), F.lit(False))))
+    objects = F.col("unusual")
     missing = (
         ~_present(F.col("doc"), "$.element_count")
         | F.col("days").isNull()
@@ -138,18 +215,20 @@ def decode_responses(responses: DataFrame) -> DataFrame:
         | F.exists(objects, lambda o: ~_object_complete(o))
     )
     bad = F.exists(objects, lambda o: ~numbers_readable(_first_approach(o)))
+    unsuited = F.exists(objects, lambda o: ~_values_readable(o))
     reason = (
         F.when(F.col("status_code").isNull() | (F.col("status_code") != OK_STATUS), F.lit(HTTP_STATUS))
         .when(F.col("doc").isNull(), F.lit(MALFORMED_JSON))
         .when(F.coalesce(missing, F.lit(True)), F.lit(MISSING_FIELD))
         .when(F.coalesce(bad, F.lit(True)), F.lit(BAD_NUMBER))
+        .when(F.coalesce(unsuited, F.lit(True)), F.lit(BAD_VALUE))
     )
     classified = with_days.withColumn("failure_reason", reason).withColumn(
         "loadable", F.col("failure_reason").isNull()
     )
     return classified.withColumn(
         "element_count", F.when(F.col("loadable"), F.col("envelope.element_count"))
-    ).drop("envelope")
+    ).drop("envelope", "unusual")
 
 
 def _where(decoded: DataFrame, condition: Column, names) -> DataFrame:
@@ -214,6 +293,34 @@ def listed_objects(decoded: DataFrame, *also: str) -> DataFrame:
     )
 
 
+def listed_entries(responses: DataFrame) -> DataFrame:
+    """Every entry of every date's list of each readable response, with ``fault`` where it cannot be loaded.
+
+    A response is read if its status is 200 and its JSON complete, with an object of
+    dates; its count and its other entries play no part.  A date whose value is no list
+    gives that value as its one entry.
+    """
+    doc = F.when(F.col("status_code") == OK_STATUS, F.try_parse_json("payload"))
+    days = responses.select(
+        "response_id", "run_id", "fetched_at",
+        F.explode(F.try_variant_get(doc, "$.near_earth_objects", "map<string,variant>")).alias("feed_date", "listed"),
+    )
+    entries = F.coalesce(F.try_variant_get("listed", "$", "array<variant>"), F.array("listed"))
+    objects = days.select("response_id", "run_id", "fetched_at", "feed_date", F.posexplode(entries).alias("entry_pos", "obj"))
+    return objects.withColumn("fault", F.when(~is_object(F.col("obj")), F.lit(BAD_VALUE)).otherwise(entry_fault(F.col("obj"))))
+
+
+def unread_responses(responses: DataFrame) -> DataFrame:
+    """The responses that give no entries because they cannot be read at all, with the reason."""
+    doc = F.when(F.col("status_code") == OK_STATUS, F.try_parse_json("payload"))
+    reason = (
+        F.when(F.col("status_code").isNull() | (F.col("status_code") != OK_STATUS), HTTP_STATUS)
+        .when(F.col("doc").isNull(), MALFORMED_JSON)
+        .when(~is_object(F.variant_get("doc", "$.near_earth_objects", "variant")), MISSING_FIELD)
+    )
+    return responses.withColumn("doc", doc).withColumn("failure_reason", reason).where("failure_reason is not null").select(*FAILURE_NAMES)
+
+
 def placed_objects(responses: DataFrame) -> DataFrame:
     """The listed objects with ``place``, which sorts those of one response as its text lists them."""
     decoded = decode_responses(responses).withColumn("day_order", _day_order())
@@ -221,16 +328,18 @@ def placed_objects(responses: DataFrame) -> DataFrame:
     return listed_objects(decoded, "day_order").withColumn("place", place).drop("day_order")
 
 
-def object_columns(objects: DataFrame, stamp: datetime, *also: str) -> DataFrame:
+def object_columns(objects: DataFrame, stamp: datetime | None, *also: str) -> DataFrame:
     """Raw columns of each listed object, keeping the provenance columns and those in ``also``.
 
+    Without a ``stamp`` each row is stamped with the time its response was fetched.
+
     Each object and its first approach are cast to their declared schemas.  The approach is
     element 0 of ``close_approach_data``; later approaches are ignored, and a
     null or empty list means none.  Velocity and distance are 0.0 when the
     approach, its parent object or the field is absent.
     """
-    typed = objects.withColumn("o", F.variant_get(F.col("obj"), "$", f"struct<{FEED_OBJECT_DDL}>"))
-    typed = typed.withColumn("approach", F.variant_get(_first_approach(F.col("obj")), "$", f"struct<{FEED_APPROACH_DDL}>"))
+    typed = objects.withColumn("o", F.try_variant_get(F.col("obj"), "$", f"struct<{FEED_OBJECT_DDL}>"))
+    typed = typed.withColumn("approach", F.try_variant_get(_first_approach(F.col("obj")), "$", f"struct<{FEED_APPROACH_DDL}>"))
     o, approach = F.col("o"), F.col("approach")
     km = o["estimated_diameter"]["kilometers"]
     return typed.select(
@@ -244,21 +353,21 @@ def object_columns(objects: DataFrame, stamp: datetime, *also: str) -> DataFrame
         o["nasa_jpl_url"].alias("nasa_jpl_url"),
         o["is_potentially_hazardous_asteroid"].alias("is_potentially_hazardous"),
         o["is_sentry_object"].alias("is_sentry_object"),
-        o["absolute_magnitude_h"].cast("double").alias("abs_magnitude"),
-        km["estimated_diameter_min"].cast("double").alias("min_diameter_km"),
-        km["estimated_diameter_max"].cast("double").alias("max_diameter_km"),
+        o["absolute_magnitude_h"].try_cast("double").alias("abs_magnitude"),
+        km["estimated_diameter_min"].try_cast("double").alias("min_diameter_km"),
+        km["estimated_diameter_max"].try_cast("double").alias("max_diameter_km"),
         approach["close_approach_date"].alias("close_approach_date"),
-        F.coalesce(approach["relative_velocity"]["kilometers_per_hour"].cast("double"), F.lit(0.0)).alias(
+        F.coalesce(approach["relative_velocity"]["kilometers_per_hour"].try_cast("double"), F.lit(0.0)).alias(
             "relative_velocity_kmh"
         ),
-        F.coalesce(approach["miss_distance"]["kilometers"].cast("double"), F.lit(0.0)).alias("miss_distance_km"),
+        F.coalesce(approach["miss_distance"]["kilometers"].try_cast("double"), F.lit(0.0)).alias("miss_distance_km"),
         approach["orbiting_body"].alias("orbiting_body"),
-        F.lit(format_stamp(stamp)).alias("ingested_at"),
+        (stamp_text(F.col("fetched_at")) if stamp is None else F.lit(format_stamp(stamp))).alias("ingested_at"),
         *also,
     )
 
 
-def flatten_loadable(decoded: DataFrame, stamp: datetime) -> DataFrame:
+def flatten_loadable(decoded: DataFrame, stamp: datetime | None) -> DataFrame:
     """Flattened rows with provenance (``run_id``, ``fetched_at``, ``entry_pos``) for load ordering."""
     return object_columns(listed_objects(decoded), stamp)
 

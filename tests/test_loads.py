@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import os
+import re
 from datetime import datetime
 
+import pytest
+from pyspark.sql import DataFrameWriter
+
 from helpers import at, document, neo_object, raw_frame, responses_frame, rows, same
 from perigee.operators import facts as fx
 from perigee.operators import loads
 from perigee.plans import jobs
 from perigee.schemas import RAW_NAMES
 from perigee.sources import feed
+from perigee.sources.key_table import KeyTable
 from perigee.sources.raw_table import RawTable
 from perigee.streaming import refresh
 
@@ -176,3 +181,51 @@ def test_refresh_rebuilds_when_a_batch_died_after_appending(spark, workdir):
     assert stored.count() == 3
     assert same(rows(spark.read.parquet(target.ws.facts)), rows(fx.fact_table(stored)))
     assert same(rows(spark.read.parquet(target.ws.summary)), rows(fx.hazard_summary(fx.fact_table(stored))))
+
+
+def counts_logged(spark, ws):
+    return sorted(tuple(r) for r in spark.read.parquet(ws.load_log).drop("load").collect())
+
+
+@pytest.mark.parametrize("writes", [1, 2, 3, 5, 7])
+def test_a_batch_stopped_after_any_write_ends_like_the_batch_job(spark, workdir, monkeypatch, writes):
+    responses = three_loads(spark)
+    expected = jobs.ingest(spark, responses, RawTable(spark, f"{workdir}/batch"), STAMP).load_counts
+    target = refresh.RefreshTarget(RawTable(spark, f"{workdir}/raw_neo"), jobs.Workspace(workdir))
+    run = refresh.process_batch(spark, target, stamp_of=lambda b: STAMP)
+    run(responses.filter("response_id = 10"), 0)
+    done, write = [], DataFrameWriter.parquet
+
+    def stop_after(self, path, *args, **kwargs):
+        write(self, path, *args, **kwargs)
+        done.append(path)
+        if len(done) == writes:
+            raise RuntimeError("stopped for the test")
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", stop_after)
+    with pytest.raises(RuntimeError):
+        run(responses.filter("response_id > 10"), 1)
+    monkeypatch.setattr(DataFrameWriter, "parquet", write)
+    run(responses.filter("response_id > 10"), 1)
+    assert counts_logged(spark, target.ws) == sorted(tuple(r) for r in expected.collect())
+    stored = spark.read.parquet(f"{workdir}/batch").drop("load_id")
+    assert same(rows(target.raw.read()), rows(stored))
+    assert same(rows(spark.read.parquet(target.ws.facts)), rows(fx.fact_table(stored)))
+    assert same(rows(spark.read.parquet(target.ws.summary)), rows(fx.hazard_summary(fx.fact_table(stored))))
+
+
+def test_small_loads_read_the_buckets_of_their_own_keys(spark, workdir):
+    raw = RawTable(spark, f"{workdir}/raw")
+    raw.append(raw_frame(spark, [{"neo_id": str(i)} for i in range(500)] + [{"neo_id": None}, {"neo_id": "7"}]))
+    keys = KeyTable(raw, buckets=16, loose_files=1)
+    batch = raw_frame(spark, [{"neo_id": "7"}, {"neo_id": "new"}])
+    found = keys.stored(batch)
+    assert 0 < found.count() < 200
+    assert re.search(r"PartitionFilters: \[.*bucket#\d+ IN", found._jdf.queryExecution().executedPlan().toString())
+    assert [r.neo_id for r in loads.new_rows(batch, found).collect()] == ["new"]
+    raw.append(batch.where("neo_id = 'new'"), load=3)
+    assert loads.new_rows(batch, keys.stored(batch)).count() == 0
+    assert [r.neo_id for r in loads.new_rows(batch, keys.stored(batch, load=3)).collect()] == ["new"]
+    raw.append(raw_frame(spark, [{"neo_id": "later"}]))
+    null_and_later = raw_frame(spark, [{"neo_id": None}, {"neo_id": "later"}, {"neo_id": "x"}])
+    assert [r.neo_id for r in loads.new_rows(null_and_later, keys.stored(null_and_later)).collect()] == ["x"]
