@@ -15,6 +15,7 @@ counts, the four check totals).  Paths and the load stamp are arguments; a
 * ``full_run``: one run's responses through ``ingest``, then ``transform``.
 * ``date_range_run``: from optional dates to finished tables, fetch included.
 * ``release``: load, publish anew and report what changed.
+* ``undo_run``: take back one run and let others supply its objects.
 * ``repair``: one sound row per object, everything else in quarantine.
 """
 
@@ -26,13 +27,14 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from perigee.operators import facts as fx
 from perigee.operators import history, loads
 from perigee.operators import quality as qc
-from perigee.schemas import FEED_RUNS_DDL, RAW_NAMES, raw_schema
+from perigee.schemas import FEED_RUNS_DDL, FLAT_NAMES, RAW_NAMES, raw_schema
 from perigee.sources import feed, live_feed, windows
 from perigee.sources.key_table import KeyTable
 from perigee.sources.named_tables import NamedTable
@@ -67,6 +69,18 @@ class Workspace:
     def failed_loads(self) -> str:
         return f"{self.root}/failed_loads"
 
+    @property
+    def appended(self) -> str:
+        return f"{self.root}/appended_rows"
+
+    @property
+    def undone_runs(self) -> str:
+        return f"{self.root}/undone_runs"
+
+    @property
+    def removed(self) -> str:
+        return f"{self.root}/removed_rows"
+
     @property
     def set_aside(self) -> str:
         return f"{self.root}/set_aside"
@@ -118,6 +132,7 @@ class IngestResult:
     appended: DataFrame  # the appended rows, raw columns, fixed by a checkpoint
     inserted: int
     load_counts: DataFrame  # response_id, declared, parsed, inserted
+    listed: DataFrame  # the appended rows with the response and date that listed them
 
 
 @dataclass
@@ -132,7 +147,7 @@ class NothingToLoad(RuntimeError):
     """Raised when a job is given no loadable response."""
 
 
-def _log(rows: DataFrame, folder: str, load: int | None) -> None:
+def keep(rows: DataFrame, folder: str, load: int | None) -> None:
     """Keep what one load reports in a folder of its own, which a repetition of the load replaces."""
     name = uuid.uuid4().hex if load is None else f"batch-{load}"
     rows.write.mode("overwrite").parquet(f"{folder}/load={name}")
@@ -145,6 +160,7 @@ def ingest(
     stamp: datetime | None,
     ws: Workspace | None = None,
     load: int | None = None,
+    by_date: bool = False,
 ) -> IngestResult:
     """Load saved responses into the raw table, appending only keys not seen before.
 
@@ -155,11 +171,18 @@ def ingest(
     A job that may be repeated after a stop gives its ``load`` id.  It then ends with the
     same rows and the same logs, wherever it stopped, and reads only the stored keys
     that share a bucket with its own.
+
+    With ``by_date`` every feed date is a load, in the order of dates, whichever response
+    lists it.
     """
     raw.create_if_absent()
+    if ws is not None:
+        responses = without_undone(spark, responses, ws)
     # Parse every payload once: the later steps all read this checkpoint.
     decoded = feed.decoded_batch(responses)
     flat = feed.flatten_loadable(decoded, stamp)
+    if by_date:
+        flat = flat.withColumn("fetched_at", windows.parse_iso_date(F.col("feed_date")).cast("timestamp_ntz"))
     stored = raw.read() if load is None else KeyTable(raw).stored(flat, load)
     fixed, n = raw.append(loads.appended_rows(flat, stored), load)
     # One row per load: fixed once, then written and returned.  The totals are taken on the way.
@@ -168,13 +191,13 @@ def ingest(
         totals, F.count(F.lit(1)).alias("loads"), F.sum("declared").alias("declared"), F.sum("parsed").alias("parsed")
     ).checkpoint(eager=True)
     if ws is not None:
-        _log(counts, ws.load_log, load)
-        _log(feed.failures_of(decoded), ws.failed_loads, load)
+        keep(counts, ws.load_log, load)
+        keep(feed.failures_of(decoded), ws.failed_loads, load)
     found = totals.get
     log.info(
         "Loaded %s responses: %s declared, %s parsed, %s inserted", found.get("loads"), found.get("declared"), found.get("parsed"), n
     )
-    return IngestResult(fixed.select(*RAW_NAMES), n, counts)
+    return IngestResult(fixed.select(*RAW_NAMES), n, counts, fixed.select(*FLAT_NAMES))
 
 
 def salvage(spark: SparkSession, responses: DataFrame, raw: RawTable, ws: Workspace) -> DataFrame:
@@ -190,8 +213,8 @@ def salvage(spark: SparkSession, responses: DataFrame, raw: RawTable, ws: Worksp
     aside = entries.where("fault is not null").select(
         "response_id", "run_id", "fetched_at", "feed_date", "entry_pos", F.col("fault").alias("reason"), F.to_json("obj").alias("entry")
     )
-    _log(aside, ws.set_aside, None)
-    _log(feed.unread_responses(responses), ws.failed_loads, None)
+    keep(aside, ws.set_aside, None)
+    keep(feed.unread_responses(responses), ws.failed_loads, None)
     log.info("Salvaged %d rows", n)
     return fixed.select(*RAW_NAMES)
 
@@ -334,3 +357,35 @@ def release(spark: SparkSession, responses: DataFrame, raw: RawTable, ws: Worksp
     ingest(spark, responses, raw, stamp, ws)
     after = transform(spark, raw.read(), ws, raise_on_failure=False).summary
     return fx.summary_changes(before, after)
+
+
+def without_undone(spark: SparkSession, responses: DataFrame, ws: Workspace) -> DataFrame:
+    """The responses of runs that were not taken back."""
+    try:
+        undone = spark.read.schema("run_id bigint").parquet(ws.undone_runs)
+    except AnalysisException:
+        return responses
+    return responses.join(undone, "run_id", "left_anti").select(*responses.columns)
+
+
+def undo_run(spark: SparkSession, responses: DataFrame, raw: RawTable, run_id: int, ws: NamedWorkspace) -> DataFrame:
+    """Take back what one run brought into the raw table, a table by name; returns the whole table.
+
+    Its rows go to a table of their own.  Objects that are then no longer stored come from the
+    first load of another run that lists them.  Later loads skip the run's responses.
+    Rows are told apart by key and stamp, so the loads must have been stamped with the time of
+    their fetch.  Doing it again changes nothing.
+    """
+    flat = feed.flatten_loadable(feed.decoded_batch(without_undone(spark, responses, ws)), None)
+    its = F.col("run_id").eqNullSafe(F.lit(run_id))
+    brought = loads.first_load_wins(flat).where(its).select("neo_id", "ingested_at").distinct().alias("b")
+    stored = raw.appended().alias("s")
+    match = F.col("s.neo_id").eqNullSafe(F.col("b.neo_id")) & (F.col("s.ingested_at") == F.col("b.ingested_at"))
+    removed = stored.join(brought, match, "left_semi").checkpoint(eager=True)
+    keep(removed, ws.removed, None)
+    spark.createDataFrame([(run_id,)], "run_id bigint").write.mode("append").parquet(ws.undone_runs)
+    if not removed.isEmpty():
+        back = loads.first_load_wins(loads.known_rows(flat.where(~its), removed)).select(*RAW_NAMES)
+        raw.replace(stored.join(brought, match, "left_anti").unionByName(back, allowMissingColumns=True))
+    transform(spark, raw.read(), ws, raise_on_failure=False)
+    return raw.read()

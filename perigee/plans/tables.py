@@ -13,7 +13,7 @@ only new rows are written.
 Parameters a caller does not give are chosen from the data, the way a
 scheduled run would see it: the latest run with a loadable response, that
 run's latest loadable response, and the last date that response covers.
-Choosing them costs one small aggregate over the decoded responses.
+Choosing them decodes the newest responses only, as many as it takes to find a loadable one.
 """
 
 from __future__ import annotations
@@ -94,28 +94,26 @@ def decoded(spark: SparkSession, folder: str) -> DataFrame:
     return feed.decoded_batch(read_responses(spark, folder))
 
 
-def _latest_load(batch: DataFrame, column: str):
-    row = feed.loads_of(batch).agg(
-        F.max_by(column, F.struct("fetched_at", "response_id")).alias(column)
-    ).first()
-    if row is None or row[column] is None:
+def _newest(responses: DataFrame, column: str):
+    newest = feed.newest_loadable(responses)
+    if newest is None or newest[column] is None:
         raise jobs.NothingToLoad("no loadable feed response")
-    return row[column]
+    return newest[column]
 
 
-def latest_loaded_run(spark: SparkSession, folder: str, batch: DataFrame | None = None) -> int:
-    """The run whose loadable response was fetched last (``batch``: decoded responses, if at hand)."""
-    return int(_latest_load(batch if batch is not None else decoded(spark, folder), "run_id"))
+def latest_loaded_run(spark: SparkSession, folder: str) -> int:
+    """The run whose loadable response was fetched last."""
+    return int(_newest(read_responses(spark, folder), "run_id"))
 
 
-def latest_loadable_response(spark: SparkSession, folder: str, batch: DataFrame | None = None) -> int:
+def latest_loadable_response(spark: SparkSession, folder: str) -> int:
     """The loadable response fetched last."""
-    return int(_latest_load(batch if batch is not None else decoded(spark, folder), "response_id"))
+    return int(_newest(read_responses(spark, folder), "response_id"))
 
 
-def latest_window_end(spark: SparkSession, folder: str, batch: DataFrame | None = None) -> date:
+def latest_window_end(spark: SparkSession, folder: str) -> date:
     """The last date the latest loadable response covers."""
-    return _latest_load(batch if batch is not None else decoded(spark, folder), "window_end")
+    return _newest(read_responses(spark, folder), "window_end")
 
 
 # ---------------------------------------------------------------- facts over neo_raw
@@ -202,11 +200,9 @@ def request_windows(spark: SparkSession, folder: str) -> DataFrame:
 def trailing_window(
     spark: SparkSession, folder: str, as_of: date | None = None, stamp: datetime = DEFAULT_STAMP
 ) -> DataFrame:
-    batch = decoded(spark, folder)
     if as_of is None:
-        as_of = latest_window_end(spark, folder, batch)
-    flat = feed.flatten_loadable(batch, stamp).select(*FLAT_NAMES)
-    return feed.in_trailing_window(flat, as_of)
+        as_of = latest_window_end(spark, folder)
+    return feed.in_trailing_window(feed.feed_flatten(read_responses(spark, folder), stamp), as_of)
 
 
 def batch_preview(
@@ -253,10 +249,7 @@ def run_batch(
 ) -> DataFrame:
     """Flattened rows of one run's loadable responses, taken together; by default the latest run's."""
     if run_id is None:
-        batch = decoded(spark, folder)
-        run_id = latest_loaded_run(spark, folder, batch)
-        mine = batch.filter(F.col("run_id") == F.lit(run_id))
-        return feed.flatten_loadable(mine, stamp).select(*FLAT_NAMES)
+        run_id = latest_loaded_run(spark, folder)
     mine = jobs.run_responses(read_responses(spark, folder), run_id)
     return feed.feed_flatten(mine, stamp)
 
@@ -343,7 +336,7 @@ def date_range_run(
     responses = read_responses(spark, folder)
     if as_of is None:
         full = responses.where(F.datediff("window_end", "window_start") == windows.WINDOW_DATES - 1)
-        last = _latest_load(feed.decode_responses(full), "window_end")
+        last = _newest(full, "window_end")
         as_of = datetime(last.year, last.month, last.day)
     root = root or work_folder(spark, "range")
     ws = jobs.Workspace(root)
@@ -355,7 +348,7 @@ def date_range_run(
 
 
 def ingest_job(
-    spark: SparkSession, folder: str, stamp: datetime = DEFAULT_STAMP, root: str | None = None
+    spark: SparkSession, folder: str, stamp: datetime | None = DEFAULT_STAMP, root: str | None = None
 ) -> DataFrame:
     """Load every saved response into a raw table that starts as ``neo_raw``; returns the appended rows."""
     root = root or work_folder(spark, "ingest")
@@ -448,6 +441,19 @@ def release_refresh(
     return jobs.release(spark, read_responses(spark, folder), raw, ws)
 
 
+def undo_run(
+    spark: SparkSession, folder: str, run_id: int | None = None, root: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Load every saved response over ``neo_raw``, then take one run back; returns the whole raw table."""
+    responses = read_responses(spark, folder)
+    if run_id is None:
+        run_id = latest_loaded_run(spark, folder)
+    ws = jobs.NamedWorkspace(root or work_folder(spark, "undo"), database or work_database())
+    raw = ws.raw_table(spark, snapshots=(table_path(folder, "neo_raw"),))
+    jobs.ingest(spark, responses, raw, None, ws)
+    return jobs.undo_run(spark, responses, raw, run_id, ws)
+
+
 def refreshed_facts(
     spark: SparkSession, folder: str, stamp: datetime = DEFAULT_STAMP, root: str | None = None
 ) -> DataFrame:

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from perigee.functions.stamps import format_stamp, stamp_text
@@ -263,6 +263,28 @@ def decoded_batch(responses: DataFrame) -> DataFrame:
     return decode_responses(responses).drop("payload", "doc").checkpoint(eager=True)
 
 
+def newest_loadable(responses: DataFrame) -> Row | None:
+    """The loadable response fetched last, without its payload; None if there is none.
+
+    Responses are decoded from the newest backwards, in portions that grow, so only as
+    many payloads are read as it takes.
+    """
+    order = ("fetched_at", "response_id")
+    answered = responses.where(F.col("status_code") == OK_STATUS)
+    before, portion = F.lit(True), 4
+    while True:
+        keys = answered.where(before).select(*order).orderBy(*[F.desc(c) for c in order]).limit(portion)
+        oldest = keys.agg(F.min(F.struct(*order)).alias("key")).first()["key"]
+        if oldest is None:
+            return None
+        # Whole times, which the scan can skip by; ties with the oldest are decided now.
+        some = answered.where(before & (F.col("fetched_at") >= F.lit(oldest["fetched_at"])))
+        found = loads_of(decode_responses(some)).orderBy(*[F.desc(c) for c in order]).first()
+        if found is not None:
+            return found
+        before, portion = F.col("fetched_at") < F.lit(oldest["fetched_at"]), 8 * portion
+
+
 def feed_scan(responses: DataFrame) -> DataFrame:
     """One row per response: whether it can be loaded, why not, and its declared count."""
     return decode_responses(responses).select(*SCAN_NAMES)

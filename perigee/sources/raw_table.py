@@ -63,6 +63,16 @@ class RawTable:
         self.create_if_absent()
         return self.spark.read.schema(raw_schema().add(LOAD, "long")).parquet(*self.snapshots, self.location)
 
+    def appended(self) -> DataFrame:
+        """The rows appended here, with their load; those of snapshots are left out."""
+        self.create_if_absent()
+        return self.spark.read.schema(raw_schema().add(LOAD, "long")).parquet(self.location)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Replace the rows appended to a named table, in one step."""
+        self.named.replace(rows)
+        self.location = self.named.location()
+
     def files(self) -> list[str]:
         """The files that hold the stored rows.  They are listed, not read."""
         return self.read().inputFiles()

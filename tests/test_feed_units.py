@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -198,3 +198,15 @@ def test_trailing_window_skips_keys_that_are_no_dates(spark):
     doc = document({"unknown": [neo_object("5")], "2026-06-20": [neo_object("6")]})
     rows = feed.feed_flatten(responses_frame(spark, [(1, 1, at(20), doc)]), STAMP)
     assert [r["neo_id"] for r in feed.in_trailing_window(rows, "2026-06-21").collect()] == ["6"]
+
+
+def test_newest_loadable_response_is_found_backwards(spark, monkeypatch):
+    good, day = document({"2026-06-20": [neo_object("1")]}), at(1)
+    items = [(i, i, day + timedelta(hours=i), good if i in (3, 4) else "{") for i in range(60)]
+    items += [(70, 5, day + timedelta(hours=4), good), (100, 1, at(28), good, 500)]
+    responses = responses_frame(spark, items)
+    decoded, decode = [], feed.decode_responses
+    monkeypatch.setattr(feed, "decode_responses", lambda some: decoded.append(some.count()) or decode(some))
+    assert feed.newest_loadable(responses)["response_id"] == 70
+    assert decoded == [4, 32, 25]
+    assert feed.newest_loadable(responses.where("response_id between 5 and 60")) is None

@@ -74,3 +74,21 @@ def test_release_reports_what_changed(spark, data_dir, scale, ws):
     new = rows(fx.hazard_summary(fx.fact_table(stored.union(tables.ingest_job(spark, folder)))))
     expected = [(*r[:2], old[r[:2]][2] if r[:2] in old else 0, r[2], old[r[:2]][4] if r[:2] in old else None, r[4]) for r in new]
     assert same(rows(found), expected)
+
+
+@pytest.mark.parametrize("scale, nth", [("odd", 0), ("sf0.001", 3)])
+def test_undoing_a_run_equals_never_loading_it(spark, data_dir, scale, nth, ws):
+    folder = f"{data_dir}/{scale}"
+    responses = tables.read_responses(spark, folder)
+    runs = [r.run_id for r in tables.failed_loads(spark, folder).select("run_id").union(responses.select("run_id")).distinct().orderBy("run_id").collect()]
+    raw = ws.raw_table(spark, (tables.table_path(folder, "neo_raw"),))
+    brought = jobs.ingest(spark, responses, raw, None, ws).listed.join(responses, "response_id").select("run_id").distinct().orderBy("run_id").collect()
+    undone = brought[min(nth, len(brought) - 1)].run_id
+    other = jobs.NamedWorkspace(f"{ws.root}/other", f"{ws.database}_other")
+    without = other.raw_table(spark, (tables.table_path(folder, "neo_raw"),))
+    jobs.ingest(spark, responses.where(~responses.run_id.eqNullSafe(undone)), without, None, other)
+    expected = rows(without.read())
+    assert same(rows(jobs.undo_run(spark, responses, raw, undone, ws)), expected)
+    assert undone in runs and spark.read.parquet(ws.removed).count() > 0
+    jobs.ingest(spark, responses, raw, None, ws)
+    assert same(rows(jobs.undo_run(spark, responses, raw, undone, ws)), expected)
