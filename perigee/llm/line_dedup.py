@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from perigee.llm.common import stored, table
 
 MIN_WORDS = 10
+# Documents with deleted lines, and such lines, up to which their list goes to every task.
+BROADCAST_ROWS = 500_000
+BROADCAST_LINES = 4_000_000
 
 
 def _words(line: Column) -> Column:
@@ -94,6 +97,10 @@ def deduplicate_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_version"))
     copies = stored(later_copies(docs, min_words))
+    listed = copies.agg(F.count("*").alias("rows"), F.coalesce(F.sum(F.size("lines")), F.lit(0)).alias("lines")).first()
+    if listed["rows"] <= BROADCAST_ROWS and listed["lines"] <= BROADCAST_LINES:
+        # The texts then stay where they are.
+        copies = F.broadcast(copies)
     lines = F.split("row.text", "\n")
     edges = F.concat(F.array(F.lit(-1)), F.col("lines"), F.array(F.size(lines)))
     kept = F.flatten(F.transform(F.slice(edges, 1, F.size("lines") + 1), lambda cut, i: F.slice(lines, cut + 2, F.get(edges, i + 1) - cut - 1)))
