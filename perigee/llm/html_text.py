@@ -3,7 +3,7 @@
 Pages are cut into blocks, the innermost elements that hold text.  Elements whose tag
 or class names a menu, notice, advert or the like are left out.  The other subtrees are
 hashed and counted by host, and those that recur on many pages of a host go too.
-Paragraphs that stand directly in an article stay even so: they are its own text.
+Single headings and paragraphs stay even so, as different pages may well say the same.
 """
 
 from __future__ import annotations
@@ -24,12 +24,15 @@ from perigee.llm.hashing import mix, shingles
 
 MIN_PAGES = 5
 BROADCAST_ROWS = 1_000_000
+BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 2**64)
 # Each orders the shingles of a page anew.
 ORDERS = np.random.default_rng(8).integers(1, 2**63, 8, dtype=np.uint64)
 
-TAG = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>""", re.S)
-MARKS = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
-HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
+# A quote starts a quoted value only after an equals sign; elsewhere it is a character like any other.
+VALUE = r"""\s*(?:"[^"]*"|'[^']*')"""
+TAG = re.compile(rf"""<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:={VALUE}|=|[^>=]+)*+)>""", re.S)
+ATTRIBUTE = re.compile(rf"""([^\s=/"'>][^\s=/>]*)(?:\s*=({VALUE}|\s*[^\s>]*))?""")
 
 # Elements whose content is no text of the page, and is not markup either.
 RAW = {"script", "style", "textarea", "title", "xmp", "iframe", "noembed", "noframes"}
@@ -52,19 +55,52 @@ BODY = {"html", "body", "article", "main"}
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 # Elements that are text of the article around them, not a box of their own.
 TEXT = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "tr", "td", "th", "pre", "blockquote", "figcaption", "thead", "tbody", "caption"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# Elements that are never a template by themselves.
+SINGLE = INLINE | BODY | TEXT
 HOLDERS = {"ul", "ol", "dl", "table", "div", "section", "article", "main", "body", "blockquote"}
 
 
-def _apart(tag: str, attributes: str, in_article: bool) -> bool:
+def _apart(tag: str, attributes: str, in_article: bool, in_text: bool) -> bool:
     if tag in APART or tag in OUTSIDE and not in_article:
         return True
-    if not attributes or tag in BODY:
+    if "=" not in attributes and "hidden" not in attributes.lower() or tag in BODY:
         return False
+    given = {name.lower(): value.strip().strip("\"'").lower() for name, value in ATTRIBUTE.findall(attributes)}
+    if "hidden" in given or given.get("aria-hidden") == "true" or re.search(r"display\s*:\s*none", given.get("style", "")):
+        return True
+    if in_text and tag in INLINE:
+        return False  # part of a sentence, whatever it is called
     # Ids of headings, paragraphs and sections are made from what these say.
-    marks = [(kind.lower(), value.lower().strip("\"'")) for kind, value in MARKS.findall(attributes)]
-    names = [(kind, name) for kind, value in marks for name in value.split() if kind != "id" or tag not in TEXT | {"section"}]
-    words = {w for kind, name in names for w in ([name] if in_article or kind == "id" else re.findall("[a-z]+", name))}
-    return bool(words & PARTS) or bool(HIDDEN.search(attributes))
+    kinds = ("class", "role") if tag in TEXT | {"section"} else ("class", "role", "id")
+    names = [(kind, name) for kind in kinds for name in given.get(kind, "").split()]
+    return not PARTS.isdisjoint(w for kind, name in names for w in ([name] if in_article or kind == "id" else re.findall("[a-z]+", name)))
+
+
+class _Blocks(list):
+    """Texts of blocks, each with whether it lies in an article and is a heading.
+
+    Any stretch of them has a hash that takes no second look at the texts.
+    """
+
+    def __init__(self):
+        super().__init__()
+        self.sums, self.powers, self.inverses, self.bodies = [0], [1], [1], [0]
+
+    def add(self, text: str, inside: bool, heading: bool) -> None:
+        self.append((text, inside))
+        name = int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "big")
+        self.sums.append((self.sums[-1] + name * self.powers[-1]) % 2**64)
+        self.powers.append(self.powers[-1] * BASE % 2**64)
+        self.inverses.append(self.inverses[-1] * INVERSE % 2**64)
+        self.bodies.append(self.bodies[-1] + (not heading))
+
+    def digest(self, tag: str, first: int) -> int | None:
+        """Hash of an element with the blocks from `first` on; None if they are headings alone."""
+        if self.bodies[-1] == self.bodies[first]:
+            return None
+        blocks = (self.sums[-1] - self.sums[first]) * self.inverses[first] % 2**64
+        return int.from_bytes(hashlib.blake2b(f"{tag} {len(self) - first} {blocks}".encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
 
 
 def blocks(page: str | None) -> tuple[list[str], list[dict]]:
@@ -73,16 +109,18 @@ def blocks(page: str | None) -> tuple[list[str], list[dict]]:
     Where the page marks articles, only their blocks count.  A subtree has its first
     block, the one after its last, and a hash.
     """
-    page, found, inline, subtrees = page or "", [], [], []
+    page, found, inline, subtrees = page or "", _Blocks(), [], []
     open_tags: list[tuple[str, bool, int]] = []  # each with whether it is left out and its first block
+    depth = {"article": 0, "text": 0, "heading": 0}  # open elements of these kinds
+    kinds = (("article", {"article", "main"}), ("text", TEXT), ("heading", HEADINGS))
 
     def in_article() -> bool:
-        return any(tag[0] in ("article", "main") for tag in open_tags)
+        return depth["article"] > 0
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(inline)).split())
         if text:
-            found.append((text, in_article()))
+            found.add(text, in_article(), depth["heading"] > 0)
         inline.clear()
 
     def close(index: int) -> None:
@@ -90,9 +128,11 @@ def blocks(page: str | None) -> tuple[list[str], list[dict]]:
             end_block()
         while len(open_tags) > index:
             name, _, first = open_tags.pop()
-            if first < len(found) and name not in INLINE | BODY and not (name in TEXT and in_article()):
-                digest = hashlib.blake2b("\n".join([name, *(text for text, _ in found[first:])]).encode("utf-8", "replace"), digest_size=8).digest()
-                subtrees.append((first, len(found), int.from_bytes(digest, "big", signed=True)))
+            for kind, names in kinds:
+                depth[kind] -= name in names
+            # Single headings and paragraphs may say the same on many pages.
+            if first < len(found) and name not in SINGLE and (digest := found.digest(name, first)) is not None:
+                subtrees.append((first, len(found), digest))
 
     at = 0
     while at < len(page):
@@ -129,8 +169,10 @@ def blocks(page: str | None) -> tuple[list[str], list[dict]]:
                 if open_tags[i][0] in HOLDERS:
                     break
             end_block()
-        left_out = bool(open_tags and open_tags[-1][1]) or _apart(name, tag[3], in_article())
+        left_out = bool(open_tags and open_tags[-1][1]) or _apart(name, tag[3], in_article(), depth["text"] > 0)
         open_tags.append((name, left_out, len(found)))
+        for kind, names in kinds:
+            depth[kind] += name in names
     close(0)
     end_block()
     if any(inside for _, inside in found):
