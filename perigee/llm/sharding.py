@@ -1,6 +1,6 @@
 """Shards of documents that lie close together in several metadata dimensions.
 
-Source, language and text size are quantised at their quantiles, each row takes
+Source, language and text size are quantised so that each step holds about as many rows, each row takes
 its place on a Hilbert curve through the resulting grid, and the curve is cut into
 runs of equal row counts.  Neighbours on the curve are neighbours in every
 dimension, so the files of a shard have narrow value ranges and readers that
@@ -17,6 +17,7 @@ from perigee.llm.common import stored, table, with_rank
 
 SHARDS = 8
 BITS = 4
+MAX_VALUES = 1_000_000
 
 
 def hilbert_index(cell: tuple[int, ...], bits: int) -> int:
@@ -49,10 +50,20 @@ def hilbert_index(cell: tuple[int, ...], bits: int) -> int:
     return place
 
 
-def _as_number(text: Column) -> Column:
-    """The first six bytes as a number, which keeps the order of the strings; null sorts first."""
-    head = F.rpad(F.hex(F.substring(F.encode(text, "UTF-8"), 1, 6)), 12, "0")
-    return F.coalesce(F.conv(head, 16, 10).cast("double"), F.lit(-1.0))
+def _text_cuts(meta: DataFrame, column: str, steps: int) -> list[str]:
+    """Values that cut the rows, ordered by a text column, into at most `steps` parts of about equal size.
+
+    The distinct values are put in order by one task.  Where there are more than
+    `MAX_VALUES`, they are told apart by as long a start as keeps to that number.
+    """
+    lengths = [1024, 256, 64, 32, 16, 8, 4, 2]
+    known = meta.agg(*[F.approx_count_distinct(F.substring(column, 1, n)).alias(str(n)) for n in lengths]).first()
+    length = next((n for n in lengths if known[str(n)] <= MAX_VALUES), 1)
+    values = meta.where(F.col(column).isNotNull()).groupBy(F.substring(column, 1, length).alias("value")).count()
+    total = F.sum("count").over(Window.partitionBy())
+    before = F.sum("count").over(Window.orderBy("value")) - F.col("count")
+    steps_of = values.select("value", F.floor(before * steps / total).alias("step"))
+    return sorted((r["value"] for r in steps_of.groupBy("step").agg(F.min("value").alias("value")).collect()), key=lambda x: x.encode())
 
 
 def shard(docs: DataFrame, shards: int = SHARDS, bits: int = BITS) -> DataFrame:
@@ -67,17 +78,19 @@ def shard(docs: DataFrame, shards: int = SHARDS, bits: int = BITS) -> DataFrame:
         "doc_id",
         (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
         F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
-        _as_number(F.col("source")).alias("_source"),
-        _as_number(F.col("lang")).alias("_lang"),
+        F.col("source").cast("string").alias("_source"),
+        F.col("lang").cast("string").alias("_lang"),
     ))
-    dims = ["_source", "_lang", "size"]
     steps = [i / 2**bits for i in range(1, 2**bits)]
-    cuts = meta.agg(*(F.percentile_approx(d, steps, 1000).alias(d) for d in dims), F.count("*").alias("rows")).first()
+    sizes = meta.agg(F.percentile_approx("size", steps, 1000).alias("cuts"), F.count("*").alias("rows")).first()
+    # Null lies before the first cut.
+    beyond = [[F.col(d) >= cut for cut in _text_cuts(meta, d, 2**bits - 1)] for d in ("_source", "_lang")]
+    beyond.append([F.col("size") > cut for cut in sizes["cuts"] or []])
     side = range(2**bits)
     curve = F.lit([hilbert_index((x, y, z), bits) for x in side for y in side for z in side])
     code = F.lit(0)
-    for d in dims:
-        level = sum((F.when(F.col(d) > cut, 1).otherwise(0) for cut in cuts[d] or []), F.lit(0))
+    for passed in beyond:
+        level = sum((F.when(is_beyond, 1).otherwise(0) for is_beyond in passed), F.lit(0))
         code = code * 2**bits + level
     placed = meta.withColumn("place", F.element_at(curve, code + 1))
     # Rows before each cell of the curve; the grid bounds this table.
@@ -86,7 +99,7 @@ def shard(docs: DataFrame, shards: int = SHARDS, bits: int = BITS) -> DataFrame:
     starts = cells.select(F.col("place").alias("_cell"), F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
     ranked = with_rank(placed, "place", [F.col("doc_id"), F.col("text_crc32")], F.struct("doc_id", "text_crc32"))
     at = F.col("rank") + F.col("_start")
-    rows = max(cuts["rows"], 1)
+    rows = max(sizes["rows"], 1)
     return (
         ranked.join(F.broadcast(starts), F.col("place") == F.col("_cell"))
         .withColumn("shard", F.floor(at * shards / rows).cast("int"))
@@ -96,12 +109,18 @@ def shard(docs: DataFrame, shards: int = SHARDS, bits: int = BITS) -> DataFrame:
 
 
 def write_shards(docs: DataFrame, path: str, shards: int = SHARDS) -> None:
-    """Write the documents as one folder per shard, in curve order.  Needs unique doc_ids."""
-    placed = shard(docs, shards).select("doc_id", "shard", "place")
+    """Write the documents as one folder per shard, in curve order.  Needs unique doc_ids.
+
+    The folders are named by `shard`, or `shard_` where the documents have such a column.
+    """
+    name = "shard"
+    while name in docs.columns:
+        name += "_"
+    placed = shard(docs, shards).select(F.col("doc_id").alias("_id"), F.col("shard").alias(name), F.col("place").alias("_place"))
     (
-        docs.join(placed, "doc_id").repartitionByRange("shard", "place", "doc_id")
-        .sortWithinPartitions("shard", "place", "doc_id")
-        .write.partitionBy("shard").parquet(path)
+        docs.join(placed, docs["doc_id"] == placed["_id"]).repartitionByRange(name, "_place", "_id")
+        .sortWithinPartitions(name, "_place", "_id").drop("_place", "_id")
+        .write.partitionBy(name).parquet(path)
     )
 
 

@@ -13,7 +13,7 @@ from perigee.llm.ngram_join import one_of_each, similar_groups
 from perigee.llm.packing import bucket_lengths, pack
 from perigee.llm.quality import keep_good
 from perigee.llm.repeats import remove_repeats
-from perigee.llm.sharding import hilbert_index, shard
+from perigee.llm.sharding import hilbert_index, shard, write_shards
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, name string, size string, rank string"
 
@@ -216,3 +216,13 @@ def test_empty_tables(spark):
     benchmark = spark.createDataFrame([], "item_id long, text string")
     for result in (similar_groups(none), remove_repeats(none), deduplicate_lines(none), contaminated(none, benchmark), scan_licenses(none), pack(none), shard(none)):
         assert result.count() == 0
+
+
+def test_sources_with_a_long_common_start_lie_apart(spark, tmp_path):
+    rows = [(i, f"text {i}", "en", f"https://www.example.org/archive/part-{i % 16:02d}", i) for i in range(640)]
+    table = spark.createDataFrame([*rows, (900, None, None, None, None)], "doc_id long, text string, lang string, source string, shard long")
+    write_shards(table, f"{tmp_path}/shards", shards=4)
+    found = spark.read.parquet(f"{tmp_path}/shards")
+    assert sorted(tuple(r) for r in found.select("doc_id", "text", "shard").collect() if r.doc_id < 900) == [(i, t, i) for i, t, *_ in rows]
+    sources = found.groupBy("shard_").agg(F.count_distinct("source").alias("n")).collect()
+    assert len(sources) == 4 and all(r.n <= 8 for r in sources)
