@@ -27,7 +27,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,7 +36,7 @@ from perigee.operators import quality as qc
 from perigee.schemas import FEED_RUNS_DDL, FLAT_NAMES, RAW_NAMES, raw_schema
 from perigee.sources import feed, live_feed, windows
 from perigee.sources.key_table import KeyTable
-from perigee.sources.named_tables import NamedTable
+from perigee.sources.named_tables import NamedTable, exists
 from perigee.sources.raw_table import RawTable
 
 log = logging.getLogger("perigee")
@@ -115,15 +114,18 @@ class NamedWorkspace(Workspace):
     def table(self, spark: SparkSession, folder: str) -> NamedTable:
         return NamedTable(spark, f"{self.database}.{folder.rsplit('/', 1)[-1]}", folder)
 
+    def _create_database(self, spark: SparkSession) -> None:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}/database'")
+
     def raw_table(self, spark: SparkSession, snapshots: tuple[str, ...] = ()) -> RawTable:
         """The raw table by its name, created if absent; ``snapshots`` are read beneath it."""
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
+        self._create_database(spark)
         named = self.table(spark, self.raw)
         named.create_if_absent(raw_schema())
         return RawTable(spark, named.location(), snapshots, named)
 
     def publish(self, folder: str, rows: DataFrame) -> DataFrame:
-        rows.sparkSession.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
+        self._create_database(rows.sparkSession)
         return self.table(rows.sparkSession, folder).replace(rows)
 
 
@@ -361,10 +363,9 @@ def release(spark: SparkSession, responses: DataFrame, raw: RawTable, ws: Worksp
 
 def without_undone(spark: SparkSession, responses: DataFrame, ws: Workspace) -> DataFrame:
     """The responses of runs that were not taken back."""
-    try:
-        undone = spark.read.schema("run_id bigint").parquet(ws.undone_runs)
-    except AnalysisException:
+    if not exists(spark, ws.undone_runs):
         return responses
+    undone = spark.read.schema("run_id bigint").parquet(ws.undone_runs)
     return responses.join(undone, "run_id", "left_anti").select(*responses.columns)
 
 

@@ -19,6 +19,12 @@ from pyspark.sql.types import StructType
 log = logging.getLogger("perigee")
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, in whatever store it lies."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found)
+
+
 @dataclass(frozen=True)
 class NamedTable:
     """The table ``name`` (with its database) whose versions lie in ``root``."""
@@ -63,10 +69,6 @@ class NamedTable:
     def _files(self, folder: str, schema: StructType) -> set[str]:
         return set(self.spark.read.schema(schema).parquet(folder).inputFiles())
 
-    def _being_written(self, folder: str) -> bool:
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/_temporary")
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path)
-
     def compact(self, schema: StructType | None = None, wait_seconds: float = 600.0) -> int:
         """Merge the table's files into few, as large as Spark makes them; returns how many there were.
 
@@ -89,7 +91,7 @@ class NamedTable:
         merge()
         self.point_to(new, schema)
         until = time.monotonic() + wait_seconds
-        while self._being_written(old):
+        while exists(self.spark, f"{old}/_temporary"):
             if time.monotonic() > until:
                 log.warning("A write to %s has not finished; its rows are not in %s", old, self.name)
                 break
