@@ -4,7 +4,8 @@ A run is a stretch of consecutive lines, blank ones skipped, that reaches
 `min_words` words.  Prefix doubling names the runs that start at each line: the name
 of 2 * n lines is made of the names of its two halves, so equal names mark an
 interval of the corpus's suffix array whose common prefix is at least that long.
-Every run of such an interval but the first in (doc_id, line) order is deleted.
+Every run of such an interval but the first in (doc_id, line) order is deleted.  Where
+a run overlaps that first one, only its lines beyond the first one go.
 For each line, the shortest long-enough run that starts there and the one that ends
 there are compared.  Any line of a longer repeat lies in one of these that stays
 within the repeat, so longer repeats go whole.
@@ -24,7 +25,7 @@ BROADCAST_LINES = 4_000_000
 
 
 def _words(line: Column) -> Column:
-    return F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
+    return F.regexp_count(line, F.lit(r"\S+"))
 
 
 def _lines_needed(counts: Column, min_words: int) -> Column:
@@ -79,10 +80,12 @@ def line_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 def later_copies(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Line numbers to delete, sorted: doc_id, version (hash of the text), lines."""
     runs = stored(line_runs(docs, min_words))
-    place = F.struct("doc_id", "version", "first")
+    place = F.struct("doc_id", "version", "first", "last")
     first = stored(runs.groupBy("name").agg(F.min(place).alias("kept"), F.max(place).alias("other")).where("kept <> other").select("name", "kept"))
+    same_text = F.col("doc_id").eqNullSafe(F.col("kept.doc_id")) & (F.col("version") == F.col("kept.version"))
     return (
         runs.join(first, "name").where(place != F.col("kept"))
+        .select("doc_id", "version", F.when(same_text, F.greatest("first", F.col("kept.last") + 1)).otherwise(F.col("first")).alias("first"), "last")
         .select("doc_id", "version", F.explode(F.sequence("first", "last")).alias("line"))
         .groupBy("doc_id", "version").agg(F.array_sort(F.collect_set("line")).alias("lines"))
     )

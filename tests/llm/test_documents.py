@@ -104,6 +104,30 @@ def test_short_lines_at_both_ends_of_a_repeat_go(spark):
     assert {r.doc_id: r.text for r in found} == {1: rows[0][1], 3: "other first line\nother last line", 4: "Short\nend."}
 
 
+def test_deleted_lines_equal_a_search_for_all_repeated_runs(spark):
+    random.seed(11)
+    lines = ["red fox", "one two three four five", "Total            5", "a b c d e f g h i j k l", "old  oak", "six seven eight nine ten", ""]
+    rows = [(i, "\n".join(random.choices(lines, k=random.randrange(1, 9)))) for i in range(60)]
+    rows += [(70, "\n".join(["one more line of words"] * 4)), (71, "Total            5"), (72, "Total            5")]
+    places = {}
+    for i, text in rows:
+        full = [(at, line.strip(" ")) for at, line in enumerate(text.split("\n")) if line.strip(" ")]
+        for start in range(len(full)):
+            for end in range(start + 1, len(full) + 1):
+                run = tuple(line for _, line in full[start:end])
+                if sum(len(line.split()) for line in run) >= 10:
+                    places.setdefault(run, []).append((i, [at for at, _ in full[start:end]]))
+    gone = set()
+    for (first, stays), *later in places.values():
+        # A copy may begin or end with blank lines between its own; those go with it.
+        gone |= {(i, at) for i, run in later for at in range(run[0], run[-1] + 1) if i != first or at > stays[-1]}
+    want = {i: "\n".join(line for at, line in enumerate(text.split("\n")) if (i, at) not in gone) for i, text in rows}
+    touched = {i for i, _ in gone}
+    found = deduplicate_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in found} == {i: t for i, t in want.items() if i not in touched or t.strip()}
+    assert want[70].count("\n") == 1 and want[72] == rows[-1][1]
+
+
 def test_benchmark_items_are_found_with_other_values(spark):
     item = "A farmer named Tom packs 12 crates with 30 apples each and sells 5 crates before the market closes so how many are left"
     changed = item.replace("Tom", "Eve").replace("12", "15").replace("30", "44").replace("5 crates", "7 crates")
