@@ -3,7 +3,8 @@
 Words are brought to a template: a number becomes `#`, the unit after it `%`, a
 capitalised word within a sentence `@`, any other word its lower case.  Windows of
 five template words are joined by hash with those of the benchmark.  Windows with a
-`@` are compared in lower case too, so that copies in capitals are found.  A document
+`@` are compared in lower case too, so that copies in capitals are found.  Characters
+of scripts written without spaces are words of their own.  A document
 holds an item when it has at least 80 % of the item's windows and, where the item
 has placeholders, each of its values stands for one value throughout the copy.
 """
@@ -18,7 +19,9 @@ from perigee.llm.common import stored, table
 WINDOW = 5
 SHARE = 0.8
 BROADCAST_WINDOWS = 1_000_000
-WORD = r"[\p{L}\p{M}]+[.!?:]?|\d+(?:[.,]\d+)*"
+# Thai, Lao, Burmese, Khmer, Japanese kana and Chinese characters.
+UNSPACED = r"\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}"
+WORD = rf"[\p{{L}}\p{{M}}&&[^{UNSPACED}]]+[.!?:]?|\d+(?:[.,]\d+)*|[\p{{L}}\p{{M}}]"
 UNITS = [
     "mm", "cm", "m", "km", "inches", "feet", "miles", "g", "kg", "pounds", "tons", "ml", "l", "liters", "litres",
     "seconds", "minutes", "hours", "days", "weeks", "months", "years", "percent", "dollars", "euros", "cents",
@@ -75,29 +78,44 @@ def _windows(texts: DataFrame, keys: list[str], window: int) -> DataFrame:
     return rows.select(*keys, "at", "part", F.explode(F.array_compact(F.array("part", "lower"))).alias("hash"))
 
 
+def _candidates(seen: DataFrame, known: DataFrame, sizes: DataFrame, share: float) -> DataFrame:
+    """Pairs of doc and item_id that share one of the item's rarest windows.
+
+    An item has so many of these that a document without any falls short of `share`.
+    Windows that many items have in common thus add no pairs, unless an item has no others.
+    """
+    items = known.groupBy("hash").agg(F.countDistinct("item_id").alias("items"))
+    parts = known.join(items, "hash").groupBy("item_id", "part").agg(F.max("items").alias("items"))
+    place = F.row_number().over(Window.partitionBy("item_id").orderBy("items", "part"))
+    rare = parts.withColumn("place", place).join(sizes, "item_id").where(F.col("place") <= F.col("windows") - F.ceil(share * F.col("windows")) + 1)
+    return seen.join(known.join(rare, ["item_id", "part"], "left_semi"), "hash").select("doc", "item_id").distinct()
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, share: float = SHARE) -> DataFrame:
     """Pairs of a document and an item it holds: doc_id, version, item_id, share.
 
     `version` is the hash of the text.  Items with under `window` words are too
     short to recognise and match nothing, as do null and empty texts.  Repeated
-    rows count once.
+    rows count once; a null doc_id is an id like any other.
     """
     items = benchmark.select("item_id", "text").where("text is not null").distinct()
     parts = stored(_windows(items, ["item_id"], window).where("part is not null"))
     sizes = parts.groupBy("item_id").agg(F.countDistinct("part").alias("windows"))
+    known = stored(parts.select("item_id", "part", "hash").distinct())
     # The distinct windows are what a document is compared with: broadcast while they are few.
-    known = parts.select("item_id", "part", "hash").distinct()
+    hashes = known.select("hash").distinct()
     if known.count() <= BROADCAST_WINDOWS:
-        known = F.broadcast(known)
-    texts = docs.select("doc_id", F.xxhash64("text").alias("version"), "text")
-    found = (
-        _windows(texts, ["doc_id", "version"], window).drop("part").join(known, "hash")
-        .groupBy("doc_id", "version", "item_id").agg(F.countDistinct("part").alias("found"))
+        hashes = F.broadcast(hashes)
+    texts = docs.select(F.struct("doc_id", F.xxhash64("text").alias("version")).alias("doc"), "text")
+    seen = stored(_windows(texts, ["doc"], window).select("doc", "hash").join(hashes, "hash", "left_semi").distinct())
+    found = stored(
+        _candidates(seen, known, sizes, share).join(known, "item_id").join(seen, ["doc", "hash"])
+        .groupBy("doc", "item_id").agg(F.countDistinct("part").alias("found"))
         .join(sizes, "item_id").where(F.col("found") >= share * F.col("windows"))
-        .select("doc_id", "version", "item_id", (F.col("found") / F.col("windows")).alias("share"))
+        .select("doc", "item_id", (F.col("found") / F.col("windows")).alias("share"))
     )
-    found = stored(found)
-    return found.join(_inconsistent(texts, items, parts, found, window, share), ["doc_id", "version", "item_id"], "left_anti")
+    held = found.join(_inconsistent(texts, items, parts, found, window, share), ["doc", "item_id"], "left_anti")
+    return held.select("doc.doc_id", "doc.version", "item_id", "share")
 
 
 def _inconsistent(texts: DataFrame, items: DataFrame, parts: DataFrame, found: DataFrame, window: int, share: float) -> DataFrame:
@@ -111,31 +129,31 @@ def _inconsistent(texts: DataFrame, items: DataFrame, parts: DataFrame, found: D
         .where(F.col("word.forms").isin("#", "%", "@")).select("item_id", F.col("at").alias("slot"), F.lower("word.words").alias("value"))
     )
     suspects = stored(found.join(slots.select("item_id").distinct(), "item_id", "left_semi"))
-    texts = texts.join(suspects.select("doc_id", "version").distinct(), ["doc_id", "version"], "left_semi").distinct()
+    texts = texts.join(suspects.select("doc").distinct(), "doc", "left_semi").distinct()
     around = parts.join(slots, "item_id").where(F.col("slot").between(F.col("at"), F.col("at") + window - 1))
     around = around.groupBy("item_id", "at", "hash").agg(F.collect_set(F.struct("slot", "value")).alias("slots")).withColumnRenamed("at", "item_at")
-    pair = ["doc_id", "version", "item_id"]
+    pair = ["doc", "item_id"]
     values = (
-        _windows(texts, ["doc_id", "version"], window).drop("part").join(around, "hash").join(suspects, ["doc_id", "version", "item_id"], "left_semi")
+        _windows(texts, ["doc"], window).drop("part").join(around, "hash").join(suspects, pair, "left_semi")
         .withColumn("shift", F.col("at") - F.col("item_at"))
         .withColumn("count", F.count("*").over(Window.partitionBy(*pair, "shift")))
         .select(*pair, "shift", "count", F.explode("slots").alias("slot")).select(*pair, "shift", "count", "slot.*")
         .groupBy(*pair, "slot", "value").agg(F.max_by("shift", F.struct("count", -F.col("shift"))).alias("shift"))
     )
-    words = _with_words(texts).select("doc_id", "version", F.posexplode("words").alias("at", "word"))
+    words = _with_words(texts).select("doc", F.posexplode("words").alias("at", "word"))
     return (
         values.withColumn("at", F.col("slot") + F.col("shift"))
-        .join(words, ["doc_id", "version", "at"])
-        .groupBy("doc_id", "version", "item_id", "value").agg(F.countDistinct(F.lower(F.rtrim("word", F.lit(".!?:")))).alias("stands_for"))
-        .groupBy("doc_id", "version", "item_id").agg(F.avg((F.col("stands_for") == 1).cast("int")).alias("consistent"))
+        .join(words, ["doc", "at"])
+        .groupBy(*pair, "value").agg(F.countDistinct(F.lower(F.rtrim("word", F.lit(".!?:")))).alias("stands_for"))
+        .groupBy(*pair).agg(F.avg((F.col("stands_for") == 1).cast("int")).alias("consistent"))
         .where(F.col("consistent") < share)
     )
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item, in their own columns."""
-    hits = stored(contaminated(docs, benchmark).select(F.col("doc_id").alias("_id"), F.col("version").alias("_version")).distinct())
-    return docs.join(hits, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_version")), "left_anti")
+    hits = stored(contaminated(docs, benchmark).select("doc_id", "version").distinct())
+    return docs.join(hits, docs["doc_id"].eqNullSafe(hits["doc_id"]) & (F.xxhash64(docs["text"]) == hits["version"]), "left_anti")
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

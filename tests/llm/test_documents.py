@@ -146,6 +146,27 @@ def test_benchmark_items_are_found_with_an_added_word_and_in_capitals(spark):
     assert {r.doc_id for r in contaminated(docs, benchmark).collect()} == {1, 2, 3}
 
 
+def test_documents_without_id_or_spaces_are_judged_alike(spark):
+    item = "First Tom gives 12 apples to Eve and then Eve gives 12 pears to Tom because Tom and Eve both like to share"
+    mixed = "First Ann gives 31 apples to Bob and then Max gives 44 pears to Ida because Joe and Lea both like to share"
+    unspaced = "\u5c0f\u660e\u4e70\u4e86\u82f9\u679c\u540e\u6765\u53c8\u9001\u7ed9\u670b\u53cb\u51e0\u4e2a"
+    texts = [item, mixed, f"\u95ee{unspaced}\u3002", unspaced[::-1], None]
+    docs = spark.createDataFrame([(i, t, "x", 0) for t in texts for i in (1, None)], "doc_id long, text string, _id string, version int")
+    benchmark = spark.createDataFrame([(8, item), (9, unspaced)], "item_id long, text string")
+    found = sorted((str(r.doc_id), r.item_id) for r in contaminated(docs, benchmark).collect())
+    assert found == [("1", 8), ("1", 9), ("None", 8), ("None", 9)]
+    kept = decontaminate(docs, benchmark)
+    assert kept.columns == docs.columns
+    assert sorted((str(r.doc_id), str(r.text)) for r in kept.collect()) == sorted((str(i), str(t)) for t in (mixed, unspaced[::-1], None) for i in (1, None))
+
+
+def test_windows_common_to_all_items_add_no_pairs(spark):
+    items = [(i, "Read the following question with care and answer it in one short sentence " + " ".join(words(100 + i, 30))) for i in range(40)]
+    docs = [(i, text) for i, text in items[:5]] + [(50, "Read the following question with care and answer it in one short sentence"), (51, items[3][1] + " " + items[7][1])]
+    found = contaminated(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [*((i, i) for i in range(5)), (51, 3), (51, 7)]
+
+
 def test_licences_need_their_sentences_in_order(spark):
     grant = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"
     source = "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer."
