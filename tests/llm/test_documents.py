@@ -203,6 +203,10 @@ NOTICES = {
         "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}.items()},
     "CC0-1.0": "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
     "Unlicense": "This is free and unencumbered software released into the public domain.",
+    "EPL-1.0": "All rights to this program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0 which accompanies this distribution.",
+    "EPL-2.0": "This program and the accompanying materials are made\navailable under the terms of the Eclipse Public License 2.0\nwhich is available at https://www.eclipse.org/legal/epl-2.0/",
+    "BSL-1.0": "// Distributed under the Boost Software License, Version 1.0.\n// (See accompanying file LICENSE_1_0.txt or copy at https://www.boost.org/LICENSE_1_0.txt)",
+    "Zlib": "Permission is granted to anyone to use this software for any purpose,\nincluding commercial applications, and to alter it and redistribute it\nfreely, subject to the following restrictions:",
     "all-rights-reserved": "Copyright 2020 A. Writer, all rights reserved",
 }
 
@@ -216,6 +220,25 @@ def test_every_licence_is_known_by_its_notice(spark):
     assert found == {key: [] if key == "none" else [key.removesuffix(" tag")] for key, _ in rows}
 
 
+def test_licences_are_stated_in_many_ways_and_denied_in_some(spark):
+    texts = {
+        "This project is MIT licensed.": ["MIT"],
+        "Licensed under either of Apache License, Version 2.0 or MIT license at your option.": ["Apache-2.0", "MIT"],
+        "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n": ["GPL-3.0-only"],
+        "GNU LESSER GENERAL PUBLIC LICENSE\nVersion 2.1, February 1999": ["LGPL-2.1-only"],
+        "MIT License\n\nCopyright (c) 2020 A. Writer": ["MIT"],
+        "Released under the GPLv3 or later.": ["GPL-3.0-or-later"],
+        "Distributed under version 2 of the GNU General Public License.": ["GPL-2.0-only"],
+        "This library is no longer licensed under the MIT License.": [],
+        "It was never released under the GPL v2, but is now available under the ISC licence.": ["ISC"],
+        "This code is not MIT licensed.": [],
+        "Unlike the MIT License, ours asks for a fee.": [],
+        "The students of MIT met under the bridge and read the Apache License.": [],
+    }
+    found = scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {list(texts)[r.doc_id]: r.licenses for r in found} == texts
+
+
 def test_packing_keeps_every_word_within_the_budget(docs, texts):
     found = pack(docs, max_length=100, buckets=3, budget=400).collect()
     assert sum(r.n_words for r in found) == sum(len((t or "").split()) for t in [*texts.values(), texts[0]])
