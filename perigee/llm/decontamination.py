@@ -21,7 +21,9 @@ SHARE = 0.8
 BROADCAST_WINDOWS = 1_000_000
 # Thai, Lao, Burmese, Khmer, Japanese kana and Chinese characters.
 UNSPACED = r"\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}"
-WORD = rf"[\p{{L}}\p{{M}}&&[^{UNSPACED}]]+[.!?:]?|\d+(?:[.,]\d+)*|[\p{{L}}\p{{M}}]"
+WORD = r"[\p{L}\p{M}]+[.!?:]?|\d+(?:[.,]\d+)*"
+# Gives the same words as WORD where a text has no such character, but takes longer.
+ANY_WORD = rf"[\p{{L}}\p{{M}}&&[^{UNSPACED}]]+[.!?:]?|\d+(?:[.,]\d+)*|[\p{{L}}\p{{M}}]"
 UNITS = [
     "mm", "cm", "m", "km", "inches", "feet", "miles", "g", "kg", "pounds", "tons", "ml", "l", "liters", "litres",
     "seconds", "minutes", "hours", "days", "weeks", "months", "years", "percent", "dollars", "euros", "cents",
@@ -48,14 +50,14 @@ def _template(words: Column) -> Column:
 
 
 def _with_words(texts: DataFrame) -> DataFrame:
-    return texts.withColumn("words", F.regexp_extract_all("text", F.lit(WORD), F.lit(0))).withColumn("forms", _template(F.col("words")))
+    words = F.when(F.rlike("text", F.lit(f"[{UNSPACED}]")), F.regexp_extract_all("text", F.lit(ANY_WORD), F.lit(0))).otherwise(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))
+    return texts.withColumn("words", words).withColumn("forms", _template(F.col("words")))
 
 
-def _windows(texts: DataFrame, keys: list[str], window: int) -> DataFrame:
-    """Rows of keys, `at`, `part` and `hash` for each window with a word that is no placeholder.
+def _window_hashes(window: int) -> tuple[Column, Column]:
+    """For the window from each word on, the hash of its template and that with capitalised words in lower case.
 
-    `part` is the hash of the template.  A window with capitalised words has a second
-    row, whose `hash` is that of the words in lower case; `part` is null if it has no other.
+    The first is null where the template is all placeholders, the second where no word is capitalised.
     """
     def templated(_: Column, i: Column) -> Column:
         forms = [F.get("forms", i + k) for k in range(window)]
@@ -73,7 +75,17 @@ def _windows(texts: DataFrame, keys: list[str], window: int) -> DataFrame:
         return F.when(capital, F.xxhash64(*plain))
 
     starts = F.slice("forms", 1, F.greatest(F.size("forms") - window + 1, F.lit(0)))
-    both = F.arrays_zip(F.transform(starts, templated).alias("part"), F.transform(starts, lowered).alias("lower"))
+    return F.transform(starts, templated), F.transform(starts, lowered)
+
+
+def _windows(texts: DataFrame, keys: list[str], window: int) -> DataFrame:
+    """Rows of keys, `at`, `part` and `hash` for each window with a word that is no placeholder.
+
+    `part` is the hash of the template.  A window with capitalised words has a second
+    row, whose `hash` is that of the words in lower case; `part` is null if it has no other.
+    """
+    part, lower = _window_hashes(window)
+    both = F.arrays_zip(part.alias("part"), lower.alias("lower"))
     rows = _with_words(texts).select(*keys, F.posexplode(both).alias("at", "window")).select(*keys, "at", F.col("window.part").alias("part"), F.col("window.lower").alias("lower"))
     return rows.select(*keys, "at", "part", F.explode(F.array_compact(F.array("part", "lower"))).alias("hash"))
 
@@ -107,7 +119,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, sh
     if known.count() <= BROADCAST_WINDOWS:
         hashes = F.broadcast(hashes)
     texts = docs.select(F.struct("doc_id", F.xxhash64("text").alias("version")).alias("doc"), "text")
-    seen = stored(_windows(texts, ["doc"], window).select("doc", "hash").join(hashes, "hash", "left_semi").distinct())
+    windows = _with_words(texts).select("doc", F.explode(F.array_compact(F.concat(*_window_hashes(window)))).alias("hash"))
+    seen = stored(windows.join(hashes, "hash", "left_semi").distinct())
     found = stored(
         _candidates(seen, known, sizes, share).join(known, "item_id").join(seen, ["doc", "hash"])
         .groupBy("doc", "item_id").agg(F.countDistinct("part").alias("found"))
