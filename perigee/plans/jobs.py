salvage_ingest: read each payload once and search only odd entries for faults

Symptom: Salvaging 428 responses took 941 CPU seconds per GB, against 557 for 42 responses; almost all of it was spent on the payloads.
Evidence: One stage ran the full fault search, some forty reads of the JSON value, on every entry (32 s). Another parsed all payloads again just to list the unreadable responses (8 s).
Fix: One pass gives entries and unreadable responses. Entries whose values are plainly there and of the right kind skip the search. The typed columns are kept for the later steps instead of the JSON.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 851 -> 585 s, shuffle 0.06 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.27 GB, longest task 48 -> 33 s, peak JVM execution memory of a task 118 -> 84 MB; at 6 GB of input CPU 3911 -> 1707 s, shuffle 2.61 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 2.99 -> 1.61 GB, longest task 210 -> 106 s, peak JVM execution memory of a task 642 -> 642 MB; with hot keys, at 1 GB of input CPU 837 -> 526 s, shuffle 0.06 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.27 GB, longest task 48 -> 29 s, peak JVM execution memory of a task 118 -> 84 MB.

@@ -209,14 +209,17 @@ def salvage(spark: SparkSession, responses: DataFrame, raw: RawTable, ws: Worksp
     read at all are written with their reason.  An object whose first listing is
     unreadable comes from its next readable one.
     """
-    entries = feed.listed_entries(responses).checkpoint(eager=True)
-    readable = feed.object_columns(entries.where("fault is null"), None)
+    # The later steps read the typed columns; only entries set aside keep their JSON.
+    listed = feed.listed_entries(responses).withColumn("entry", F.when(F.col("fault").isNotNull(), F.to_json("obj")))
+    also = ("fault", "entry", "window_start", "window_end", "status_code")
+    entries = feed.object_columns(listed, None, *also).checkpoint(eager=True)
+    readable = entries.where("fault is null").drop(*also)
     fixed, n = raw.append(loads.appended_rows(readable, raw.read()))
-    aside = entries.where("fault is not null").select(
-        "response_id", "run_id", "fetched_at", "feed_date", "entry_pos", F.col("fault").alias("reason"), F.to_json("obj").alias("entry")
+    aside = entries.where("fault is not null and feed_date is not null").select(
+        "response_id", "run_id", "fetched_at", "feed_date", "entry_pos", F.col("fault").alias("reason"), "entry"
     )
     keep(aside, ws.set_aside, None)
-    keep(feed.unread_responses(responses), ws.failed_loads, None)
+    keep(feed.unread_responses(entries), ws.failed_loads, None)
     log.info("Salvaged %d rows", n)
     return fixed.select(*RAW_NAMES)
 

@@ -180,13 +180,28 @@ def _plainly_readable(o: Column) -> Column:
     return F.exists(F.array(found), filled)
 
 
+def _of_plain_kinds(o: Column) -> Column:
+    """True when each text is JSON text and each flag true or false; a cast alone would also take numbers for text."""
+    approach_texts = [f"close_approach_data[0].{name}" for name in APPROACH_TEXTS]
+    cond = F.lit(True)
+    for paths, kind in ((TEXTS, "STRING"), (FLAGS, "BOOLEAN"), (approach_texts, "STRING")):
+        for path in paths:
+            cond = cond & (F.schema_of_variant(F.variant_get(o, f"$.{path}", "variant")) == kind)
+    return cond
+
+
 def entry_fault(o: Column) -> Column:
-    """Why a listed object cannot be loaded, or NULL."""
-    return (
-        F.when(~_object_complete(o), F.lit(MISSING_FIELD))
+    """Why an entry cannot be loaded, or NULL.
+
+    Only entries that are not plainly readable are searched for what is wrong with them.
+    """
+    found = (
+        F.when(~is_object(o), F.lit(BAD_VALUE))
+        .when(~_object_complete(o), F.lit(MISSING_FIELD))
         .when(~numbers_readable(_first_approach(o)), F.lit(BAD_NUMBER))
         .when(~_values_readable(o), F.lit(BAD_VALUE))
     )
+    return F.when(~F.coalesce(_plainly_readable(o) & _of_plain_kinds(o), F.lit(False)), found)
 
 
 def decode_responses(responses: DataFrame) -> DataFrame:
@@ -320,27 +335,28 @@ def listed_entries(responses: DataFrame) -> DataFrame:
 
     A response is read if its status is 200 and its JSON complete, with an object of
     dates; its count and its other entries play no part.  A date whose value is no list
-    gives that value as its one entry.
+    gives that value as its one entry.  A response that cannot be read gives one row without
+    a date, with the reason as its ``fault``, so that one pass over the payloads tells both.
     """
+    about = [name for name in FAILURE_NAMES if name != "failure_reason"]
     doc = F.when(F.col("status_code") == OK_STATUS, F.try_parse_json("payload"))
-    days = responses.select(
-        "response_id", "run_id", "fetched_at",
-        F.explode(F.try_variant_get(doc, "$.near_earth_objects", "map<string,variant>")).alias("feed_date", "listed"),
+    read = responses.withColumn("doc", doc).withColumn("days", F.try_variant_get("doc", "$.near_earth_objects", "map<string,variant>"))
+    unread = (
+        F.when(F.col("status_code").isNull() | (F.col("status_code") != OK_STATUS), HTTP_STATUS)
+        .when(F.col("doc").isNull(), MALFORMED_JSON)
+        .when(F.col("days").isNull(), MISSING_FIELD)
     )
+    days = read.select(*about, unread.alias("unread"), F.explode_outer("days").alias("feed_date", "listed"))
+    # An object without dates gives neither entries nor a reason.
+    days = days.where("feed_date is not null or unread is not null")
     entries = F.coalesce(F.try_variant_get("listed", "$", "array<variant>"), F.array("listed"))
-    objects = days.select("response_id", "run_id", "fetched_at", "feed_date", F.posexplode(entries).alias("entry_pos", "obj"))
-    return objects.withColumn("fault", F.when(~is_object(F.col("obj")), F.lit(BAD_VALUE)).otherwise(entry_fault(F.col("obj"))))
+    objects = days.select(*about, "unread", "feed_date", F.posexplode(entries).alias("entry_pos", "obj"))
+    return objects.withColumn("fault", F.coalesce("unread", entry_fault(F.col("obj")))).drop("unread")
 
 
-def unread_responses(responses: DataFrame) -> DataFrame:
-    """The responses that give no entries because they cannot be read at all, with the reason."""
-    doc = F.when(F.col("status_code") == OK_STATUS, F.try_parse_json("payload"))
-    reason = (
-        F.when(F.col("status_code").isNull() | (F.col("status_code") != OK_STATUS), HTTP_STATUS)
-        .when(F.col("doc").isNull(), MALFORMED_JSON)
-        .when(~is_object(F.variant_get("doc", "$.near_earth_objects", "variant")), MISSING_FIELD)
-    )
-    return responses.withColumn("doc", doc).withColumn("failure_reason", reason).where("failure_reason is not null").select(*FAILURE_NAMES)
+def unread_responses(entries: DataFrame) -> DataFrame:
+    """The responses among :func:`listed_entries` that could not be read at all, with the reason."""
+    return entries.where("feed_date is null").withColumnRenamed("fault", "failure_reason").select(*FAILURE_NAMES)
 
 
 def placed_objects(responses: DataFrame) -> DataFrame:

@@ -49,6 +49,45 @@ def test_salvage_loads_the_other_objects(spark, workdir):
     assert jobs.salvage(spark, answers(spark), raw, jobs.Workspace(workdir)).count() == 0
 
 
+def test_salvage_reads_each_response_once(spark, workdir):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    saved = answers(spark)
+    jobs.salvage(spark, saved.mapInPandas(counted, saved.schema), RawTable(spark, f"{workdir}/raw"), jobs.Workspace(workdir))
+    assert read.value == saved.count()
+
+
+def test_salvage_tells_odd_entries_from_readable_ones(spark, workdir):
+    # Made up for the test: values that a cast would accept, values that may be null, and odd lists.
+    nameless = neo_object("nameless")
+    del nameless["name"]
+    entries = [
+        (neo_object(5), "bad_value"), (neo_object("flag", is_sentry_object="true"), "bad_value"),
+        (neo_object("body", approaches=[approach(body=3)]), "bad_value"), ("text", "bad_value"), (None, "bad_value"),
+        (nameless, "missing_field"), (neo_object("speed", approaches=[approach(kmh="fast")]), "bad_number"),
+        (neo_object(None), None), (neo_object("still", close_approach_data=None), None), (neo_object("plain"), None), (neo_object("plain"), None),
+    ]
+    days = {DAY: [entry for entry, _ in entries], "2026-06-21": neo_object("single"), "2026-06-22": None, "2026-06-23": []}
+    saved = responses_frame(spark, [
+        (1, 1, at(1), json.dumps({"near_earth_objects": days})), (2, 2, at(2), document({})), (2, 2, at(2), "{"), (3, None, at(3), json.dumps({"near_earth_objects": []})),
+        (4, 4, at(4), document({DAY: [neo_object("late")]}), None), (5, 5, at(5), None),
+    ])
+    found = jobs.salvage(spark, saved, RawTable(spark, f"{workdir}/raw"), jobs.Workspace(workdir)).collect()
+    assert sorted(str(r.neo_id) for r in found) == ["None", "plain", "plain", "single", "still"]
+    aside = spark.read.parquet(f"{workdir}/set_aside").collect()
+    expected = [(DAY, i, fault) for i, (_, fault) in enumerate(entries) if fault] + [("2026-06-22", 0, "bad_value")]
+    assert sorted((r.feed_date, r.entry_pos, r.reason) for r in aside) == sorted(expected)
+    unread = spark.read.parquet(f"{workdir}/failed_loads").collect()
+    assert sorted((r.response_id, r.status_code or 0, r.failure_reason) for r in unread) == [
+        (2, 200, "malformed_json"), (3, 200, "missing_field"), (4, 0, "http_status"), (5, 200, "malformed_json"),
+    ]
+
+
 def salvaged(folder):
     """Appended rows by the plain model, one entry and one load at a time."""
     seen, out = feed_model.stored_keys(folder), []
