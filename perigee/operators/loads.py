salvage_ingest: drop stored objects before whole rows are shuffled

Symptom: Shuffle grew from 3 MB for 42 responses to 37 MB for 428.
Evidence: Choosing the rows to append joined whole rows twice, first with each object's first load, then with the stored keys, and worked out the first loads again for the second join.
Fix: Stored keys are taken out of the list of first loads, one narrow row per object. Whole rows are joined once, with what is left of it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 851 -> 585 s, shuffle 0.06 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.27 GB, longest task 48 -> 33 s, peak JVM execution memory of a task 118 -> 84 MB; at 6 GB of input CPU 3911 -> 1707 s, shuffle 2.61 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 2.99 -> 1.61 GB, longest task 210 -> 106 s, peak JVM execution memory of a task 642 -> 642 MB; with hot keys, at 1 GB of input CPU 837 -> 526 s, shuffle 0.06 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.27 GB, longest task 48 -> 29 s, peak JVM execution memory of a task 118 -> 84 MB.

@@ -11,12 +11,13 @@ pass:
 1. each key's first load is the minimum ``(fetched_at, response_id)`` over the
    rows that list it -- a hash aggregate whose partial phase collapses a hot
    key on the map side;
-2. the rows of that first load are kept with a semi-join on key *and* load, so
-   the join is spread over (key, response) pairs rather than over keys, and a
-   key listed by every response never lands in a single task;
-3. keys already stored are removed with an anti-join against the distinct
-   stored keys (again pre-aggregated, so a key stored many times is shipped
-   once).
+2. keys already stored are removed from these first loads, one narrow row per
+   key, with an anti-join against the distinct stored keys (again
+   pre-aggregated, so a key stored many times is shipped once);
+3. the rows of the first loads that are left are kept with a semi-join on key
+   *and* load, so the join is spread over (key, response) pairs rather than
+   over keys, and a key listed by every response never lands in a single task.
+   Whole rows are moved for this join alone.
 
 No step collects keys on the driver, and no side is broadcast by hint: the
 stored key set grows with the table, so the join strategy is left to the
@@ -55,13 +56,14 @@ def first_loads(rows: DataFrame) -> DataFrame:
     )
 
 
-def first_load_wins(rows: DataFrame) -> DataFrame:
+def first_load_wins(rows: DataFrame, firsts: DataFrame | None = None) -> DataFrame:
     """Keep, for each key, only the rows of the first load that lists it.
 
     ``rows`` are flattened feed rows with ``fetched_at`` and ``response_id``.
     All rows of the key in that load stay, repeats and second dates included.
+    ``firsts`` are the :func:`first_loads` of the keys to keep, by default of all.
     """
-    firsts = first_loads(rows).alias("f")
+    firsts = (first_loads(rows) if firsts is None else firsts).alias("f")
     r = rows.alias("r")
     cond = [F.col("r.neo_id").eqNullSafe(F.col("f.neo_id"))] + [
         F.col(f"r.{c}") == F.col(f"f.{c}") for c in LOAD_ORDER
@@ -92,7 +94,7 @@ def appended_rows(flat: DataFrame, stored: DataFrame) -> DataFrame:
     Equal to loading the responses one at a time: a key's rows are appended
     by its first load unless the key was stored before any load.
     """
-    return new_rows(first_load_wins(flat), stored)
+    return first_load_wins(flat, new_rows(first_loads(flat), stored))
 
 
 def load_counts(loads: DataFrame, flat: DataFrame, appended: DataFrame) -> DataFrame:

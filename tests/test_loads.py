@@ -8,6 +8,7 @@ from datetime import datetime
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from helpers import at, document, neo_object, raw_frame, responses_frame, rows, same
 from perigee.operators import facts as fx
@@ -229,3 +230,30 @@ def test_small_loads_read_the_buckets_of_their_own_keys(spark, workdir):
     raw.append(raw_frame(spark, [{"neo_id": "later"}]))
     null_and_later = raw_frame(spark, [{"neo_id": None}, {"neo_id": "later"}, {"neo_id": "x"}])
     assert [r.neo_id for r in loads.new_rows(null_and_later, keys.stored(null_and_later)).collect()] == ["x"]
+
+
+def listings(spark, found):
+    """Flattened rows from (key, load) pairs; a load's number gives its time."""
+    rows_ = raw_frame(spark, [{"neo_id": key, "neo_name": f"{i}", "ingested_at": str(load)} for i, (key, load) in enumerate(found)])
+    return rows_.withColumn("response_id", F.col("ingested_at").cast("long")).withColumn("fetched_at", F.timestamp_seconds("response_id"))
+
+
+def test_appended_rows_keep_whole_first_loads_of_new_keys(spark):
+    found = [("a", 2), ("a", 1), ("a", 1), (None, 3), (None, 2), (None, 2), ("known", 1), ("b", 3)]
+    stored = raw_frame(spark, [{"neo_id": "known"}, {"neo_id": "known"}])
+    names = lambda stored: sorted(r.neo_name for r in loads.appended_rows(listings(spark, found), stored).collect())
+    assert names(stored) == ["1", "2", "4", "5", "7"]
+    assert names(stored.union(raw_frame(spark, [{"neo_id": None}]))) == ["1", "2", "7"]
+    assert names(stored.limit(0)) == ["1", "2", "4", "5", "6", "7"]
+
+
+def test_appended_rows_are_moved_once(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        appended = loads.appended_rows(listings(spark, [("a", 1), ("b", 2)]), raw_frame(spark, [{"neo_id": "b"}]))
+        plan = spark._jvm.PythonSQLUtils.explainString(appended._jdf.queryExecution(), "formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert sum("neo_name" in columns for columns in moved) == 1
