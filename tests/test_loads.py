@@ -257,3 +257,20 @@ def test_appended_rows_are_moved_once(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     moved = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
     assert sum("neo_name" in columns for columns in moved) == 1
+
+
+def test_a_load_appends_without_reading_snapshots(spark, workdir):
+    raw = RawTable(spark, f"{workdir}/raw", snapshots=(f"{workdir}/absent",))
+    for _ in range(2):
+        raw.append(raw_frame(spark, [{"neo_id": "1"}, {"neo_id": "1"}, {"neo_id": None}]), load=0)
+        assert raw.appended().count() == 3
+
+
+def test_rows_that_another_tables_load_wrote_are_stored_rows(spark, workdir):
+    RawTable(spark, f"{workdir}/seed").append(raw_frame(spark, [{"neo_id": "1"}, {"neo_id": None}]), load=0)
+    raw = RawTable(spark, f"{workdir}/raw", snapshots=(f"{workdir}/seed",))
+    saved = responses_frame(spark, [(1, 1, at(1), document({"2026-06-20": [neo_object("1"), neo_object(None), neo_object("2")]}))])
+    for _ in range(2):
+        result = jobs.ingest(spark, saved, raw, at(2), load=0)
+        assert [r.neo_id for r in result.appended.collect()] == ["2"]
+        assert raw.read().count() == 3
